@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
 from collections import Counter
@@ -39,15 +40,30 @@ def _norm(v, digits: int):
     return v
 
 
-def normalize(rows, digits: int = 9) -> Counter:
-    return Counter(tuple(_norm(v, digits) for v in row) for row in rows)
+def canonical_json(text):
+    """JSON text as a canonical string: sorted keys, numbers as floats."""
+    if text is None:
+        return None
+    return json.dumps(json.loads(text, parse_float=float, parse_int=float), sort_keys=True,
+                      ensure_ascii=False)
 
 
-def assert_same(spark_df, sql: str, tables_dir: str, digits: int = 9) -> None:
+def normalize(rows, digits: int = 9, json_positions=()) -> Counter:
+    out = Counter()
+    for row in rows:
+        vals = list(row)
+        for i in json_positions:
+            vals[i] = canonical_json(vals[i])
+        out[tuple(_norm(v, digits) for v in vals)] += 1
+    return out
+
+
+def assert_same(spark_df, sql: str, tables_dir: str, digits: int = 9, json_columns=()) -> None:
     cols, expected = duckdb_rows(sql, tables_dir)
     assert [c.lower() for c in spark_df.columns] == [c.lower() for c in cols], (spark_df.columns, cols)
-    got = normalize(spark_df.collect(), digits)
-    want = normalize(expected, digits)
+    pos = [cols.index(c) for c in json_columns]
+    got = normalize(spark_df.collect(), digits, pos)
+    want = normalize(expected, digits, pos)
     missing = want - got
     extra = got - want
     assert not missing and not extra, (

@@ -9,14 +9,19 @@ from pyspark.sql import functions as F
 DEFAULT_AGE_BANDS = (("<=20", 20), ("21-30", 30), (">30", None))
 
 
-def _yyyymmdd(date_col: Column) -> Column:
+def yyyymmdd(date_col: Column) -> Column:
+    """A DATE as the integer yyyyMMdd."""
     return F.year(date_col) * 10000 + F.month(date_col) * 100 + F.dayofmonth(date_col)
 
 
+def yyyymmdd_of_text(date_text: Column) -> Column:
+    """A 'yyyy-MM-dd' text as the integer yyyyMMdd."""
+    return F.regexp_replace(date_text, "-", "").try_cast("int")
+
+
 def completed_years(birth: Column, on: Column) -> Column:
-    """Completed years between two DATE values (negative when birth is later)."""
-    diff = _yyyymmdd(on) - _yyyymmdd(birth)
-    return F.floor(diff / F.lit(10000)).cast("int")
+    """Completed years between two yyyyMMdd integers (negative when birth is later)."""
+    return F.floor((on - birth) / F.lit(10000)).cast("int")
 
 
 def age_group(age: Column, bands=DEFAULT_AGE_BANDS) -> Column:

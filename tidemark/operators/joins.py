@@ -1,0 +1,20 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DIMENSION_ROW_LIMIT = 100_000
+
+
+def broadcast_if_bounded(dim: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> DataFrame:
+    """Mark ``dim`` for broadcast only after proving it has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows; a larger table is left to
+    the planner (sort-merge join, or a runtime broadcast chosen by adaptive
+    execution from measured sizes).
+    """
+    if dim.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(dim)
+    return dim

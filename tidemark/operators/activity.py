@@ -161,3 +161,24 @@ def retention(valid: DataFrame) -> DataFrame:
             .select(F.date_from_unix_date("c").cast("string").alias("cohort_dt"), "cohort_devices",
                     F.coalesce("retained_d1", F.lit(0)).cast("bigint").alias("retained_d1"),
                     F.coalesce("retained_d7", F.lit(0)).cast("bigint").alias("retained_d7")))
+
+
+def device_clusters(valid: DataFrame) -> DataFrame:
+    """Devices linked through shared signed-in users, as connected clusters.
+
+    Device and user ids become graph nodes tagged so that every device sorts
+    before every user; a cluster's root, its smallest node, is then its
+    smallest device id in binary text order.
+    """
+    from tidemark.operators.graph import components
+
+    links = valid.where(F.col("uid").isNotNull()).select(
+        F.concat(F.lit("0"), F.col("mid")).alias("a"), F.concat(F.lit("1"), F.col("uid")).alias("b")
+    ).distinct()
+    devices = links.select(F.col("a").alias("node")).distinct()
+    solved = components(links)
+    labelled = devices.join(solved, "node", "left").select(
+        F.substring("node", 2, 1 << 20).alias("mid"),
+        F.substring(F.coalesce("root", "node"), 2, 1 << 20).alias("component"))
+    sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("component_devices"))
+    return labelled.join(sizes, "component").select("mid", "component", "component_devices")

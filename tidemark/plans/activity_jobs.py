@@ -136,3 +136,22 @@ def device_user_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dau_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.retention(_valid(spark, tables_dir, dedup=False))
+
+
+def device_user_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.device_clusters(_valid(spark, tables_dir, dedup=False))
+
+
+def dau_approx_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tidemark.operators.sketches import approx_daily_devices
+    return approx_daily_devices(_valid(spark, tables_dir, dedup=False))
+
+
+def mau_rolling_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tidemark.operators.sketches import approx_rolling_devices
+    return approx_rolling_devices(_valid(spark, tables_dir, dedup=False), 30, "approx_devices_30d")
+
+
+def heavy_devices_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tidemark.operators.sketches import heavy_devices
+    return heavy_devices(_valid(spark, tables_dir))

@@ -46,10 +46,13 @@ def scalar_text(value: Column) -> Column:
 
 
 def object_or_embedded(value: Column) -> Column:
-    """A Variant object, or the object held as JSON text in a string; else null."""
+    """A Variant object, or the object held as JSON text in a string; else null.
+
+    Only a string is parsed again, so an ordinary object costs one type check.
+    """
     k = kind(value)
-    embedded = parse_object(F.when(k == "STRING", text(value)))
-    return F.when(k.startswith("OBJECT"), value).otherwise(embedded)
+    embedded = parse_object(text(value))
+    return F.when(k.startswith("OBJECT"), value).when(k == "STRING", embedded)
 
 
 def integer_or_digits(value: Column) -> Column:

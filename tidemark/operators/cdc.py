@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tidemark.config import BATCH_INTERVAL_MS, TOPIC_PREFIX
 from tidemark.functions import jsonval as J
 from tidemark.functions import timefmt as T
+from tidemark.operators.fence import computed_once
 from tidemark.operators.keyed import distinct_messages, last_per_key
 
 _MIN_EPOCH_S = -62_135_596_800   # 0001-01-01T00:00:00Z
@@ -28,27 +29,29 @@ _MAX_EPOCH_S = 253_402_300_799   # 9999-12-31T23:59:59Z
 def decode_envelopes(records: DataFrame, topic_prefix: str = TOPIC_PREFIX) -> DataFrame:
     """Every record with its routing fields; invalid ones keep a ``reject_reason``.
 
-    ``data`` stays a Variant column for downstream typed decoding.
+    ``data`` stays a Variant column for downstream typed decoding.  Decoding
+    is staged so that each envelope is parsed once, and fenced so that later
+    filters read the decoded columns instead of re-deriving them.
     """
-    obj = J.parse_object(F.col("value"))
-    table_v = J.member(obj, "table")
-    table = F.when(J.kind(table_v) == "STRING", J.text(table_v))
-    type_v = J.member(obj, "type")
-    ts_v = J.member(obj, "ts")
-    ts_s = F.when(J.kind(ts_v) == "BIGINT", J.text(ts_v).try_cast("bigint"))
-    ts_s = F.when(ts_s.between(_MIN_EPOCH_S, _MAX_EPOCH_S), ts_s)
-    reason = F.when(obj.isNull(), "bad_json").when(table.isNull(), "missing_table")
+    keep = ["topic", "partition", "offset", "timestamp", "value"]
+    parsed = records.select(*keep, J.parse_object(F.col("value")).alias("_obj"))
+    members = parsed.select(*keep, "_obj", *[J.member(F.col("_obj"), m).alias(f"_{m}")
+                                             for m in ("table", "type", "ts", "data")])
+    typed = members.select(
+        *keep, "_obj", F.col("_data").alias("data"),
+        F.when(J.kind(F.col("_table")) == "STRING", J.text(F.col("_table"))).alias("source_table"),
+        F.when(J.kind(F.col("_type")) == "STRING", J.text(F.col("_type"))).alias("change_type"),
+        F.when(J.kind(F.col("_ts")) == "BIGINT", J.text(F.col("_ts")).try_cast("bigint")).alias("_ts_s"))
+    reason = F.when(F.col("_obj").isNull(), "bad_json").when(F.col("source_table").isNull(), "missing_table")
     arrival_ms = T.epoch_ms(F.col("timestamp"))
-    return records.select(
+    return computed_once(typed.select(
         "topic", "partition", "offset", "timestamp", F.col("value").alias("envelope"),
-        reason.alias("reject_reason"),
-        table.alias("source_table"),
-        F.concat(F.lit(topic_prefix), F.upper(table)).alias("target_topic"),
-        J.member(obj, "data").alias("data"),
-        F.when(J.kind(type_v) == "STRING", J.text(type_v)).alias("change_type"),
-        ts_s.alias("change_ts"),
+        reason.alias("reject_reason"), "source_table",
+        F.concat(F.lit(topic_prefix), F.upper("source_table")).alias("target_topic"),
+        "data", "change_type",
+        F.when(F.col("_ts_s").between(_MIN_EPOCH_S, _MAX_EPOCH_S), F.col("_ts_s")).alias("change_ts"),
         T.batch_of(arrival_ms, BATCH_INTERVAL_MS).alias("batch_id"),
-        T.utc_date(arrival_ms).alias("proc_date"))
+        T.utc_date(arrival_ms).alias("proc_date")))
 
 
 def _valid(records: DataFrame) -> DataFrame:

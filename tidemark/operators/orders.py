@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import jsonval as J
 from tidemark.functions.ages import age_group, completed_years, yyyymmdd, yyyymmdd_of_text
+from tidemark.operators.fence import computed_once
 from tidemark.schemas import ORDER_COLUMNS
 
 ORDER_TOPIC = "ODS_ORDER_INFO"
@@ -34,18 +35,18 @@ def typed_orders(data: DataFrame, data_col: str = "data", keep=("partition", "of
     d = F.col(data_col)
     fields = {}
     for f in ORDER_COLUMNS:
-        m = J.member(d, f)
         if f in _INT_FIELDS:
-            fields[f] = J.integer_or_digits(m)
+            fields[f] = J.integer_or_digits
         elif f in _AMOUNT_FIELDS:
-            fields[f] = J.number_or_numeric(m)
+            fields[f] = J.number_or_numeric
         else:
-            fields[f] = J.scalar_text(m)
-    rows = data.select(*keep, *[c.alias(f) for f, c in fields.items()])
+            fields[f] = J.scalar_text
+    members = data.select(*keep, *[J.member(d, f).alias(f"_{f}") for f in ORDER_COLUMNS])
+    rows = members.select(*keep, *[conv(F.col(f"_{f}")).alias(f) for f, conv in fields.items()])
     well_formed = F.col("create_time").rlike(_CREATE_FORM)
-    return rows.select("*",
-                       F.when(well_formed, F.substring("create_time", 1, 10)).alias("create_date"),
-                       F.when(well_formed, F.substring("create_time", 12, 2)).alias("create_hour"))
+    return computed_once(rows.select(
+        "*", F.when(well_formed, F.substring("create_time", 1, 10)).alias("create_date"),
+        F.when(well_formed, F.substring("create_time", 12, 2)).alias("create_hour")))
 
 
 def first_order_flags(orders: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tidemark.config import BATCH_INTERVAL_MS
 from tidemark.functions import jsonval as J
 from tidemark.functions import timefmt as T
+from tidemark.operators.fence import computed_once
 from tidemark.operators.keyed import distinct_messages
 from tidemark.schemas import STARTUP_COLUMNS
 
@@ -31,8 +32,7 @@ def _event_ms(ts: Column) -> Column:
     k = J.kind(ts)
     t = J.text(ts)
     digits = ((k == "BIGINT") | (k == "STRING")) & t.rlike(r"^[0-9]+$")
-    ms = F.when(digits, t.try_cast("bigint"))
-    return F.when(ms <= F.lit(T.MAX_EPOCH_MS), ms)
+    return F.when(digits, t.try_cast("bigint"))
 
 
 def decode_startups(records: DataFrame, tz: str | None = None,
@@ -42,27 +42,35 @@ def decode_startups(records: DataFrame, tz: str | None = None,
     ``dt``/``hr`` are the event date and hour of ``ts`` in UTC, or in zone
     ``tz`` when given.  ``batch_id`` and ``proc_date`` come from the record's
     broker timestamp, which stands for the processing clock.
+
+    Decoding runs as a chain of projections, each reading the previous one's
+    columns, so the message is parsed once and every member is extracted once
+    per row (the optimizer does not inline a projection that would repeat
+    such work).
     """
-    obj = J.parse_object(F.col("value"))
-    ts = _event_ms(J.member(obj, "ts"))
-    common = J.object_or_embedded(J.member(obj, "common"))
-    fields = {f: J.scalar_text(J.member(common, f)) for f in DEVICE_FIELDS}
-    reason = (F.when(obj.isNull(), "bad_json")
-              .when(ts.isNull(), "bad_ts")
-              .when(common.isNull(), "missing_common")
-              .when(F.coalesce(fields["mid"], F.lit("")) == "", "missing_mid"))
+    keep = ["topic", "partition", "offset", "timestamp", "value"]
+    parsed = records.select(*keep, J.parse_object(F.col("value")).alias("_obj"))
+    members = parsed.select(*keep, "_obj", J.member(F.col("_obj"), "ts").alias("_ts"),
+                            J.member(F.col("_obj"), "common").alias("_common"))
+    typed = members.select(*keep, "_obj", _event_ms(F.col("_ts")).alias("_ms"),
+                           J.object_or_embedded(F.col("_common")).alias("_c"))
+    fields = typed.select(*keep, "_obj", "_ms", "_c",
+                          *[J.member(F.col("_c"), f).alias(f"_{f}") for f in DEVICE_FIELDS])
+    flat = fields.select(*keep, "_obj", "_c",
+                         F.when(F.col("_ms") <= F.lit(T.MAX_EPOCH_MS), F.col("_ms")).alias("ts"),
+                         *[J.scalar_text(F.col(f"_{f}")).alias(f) for f in DEVICE_FIELDS])
+    reason = (F.when(F.col("_obj").isNull(), "bad_json")
+              .when(F.col("ts").isNull(), "bad_ts")
+              .when(F.col("_c").isNull(), "missing_common")
+              .when(F.coalesce(F.col("mid"), F.lit("")) == "", "missing_mid"))
     arrival_ms = T.epoch_ms(F.col("timestamp"))
     wall_ms = T.local_ms(F.col("ts"), tz) if tz else F.col("ts")
-    return (records
-            .select("topic", "partition", "offset", "timestamp", "value",
-                    ts.alias("ts"), reason.alias("reject_reason"),
-                    *[c.alias(f) for f, c in fields.items()])
-            .select("*",
-                    T.batch_of(arrival_ms, batch_interval_ms).alias("batch_id"),
-                    T.utc_date(arrival_ms).alias("proc_date"),
-                    T.utc_date(wall_ms).alias("dt"),
-                    T.utc_hour(wall_ms).alias("hr"),
-                    F.lit("00").alias("mi")))
+    return computed_once(flat.select(*keep, "ts", reason.alias("reject_reason"), *DEVICE_FIELDS,
+                                     T.batch_of(arrival_ms, batch_interval_ms).alias("batch_id"),
+                                     T.utc_date(arrival_ms).alias("proc_date"),
+                                     T.utc_date(wall_ms).alias("dt"),
+                                     T.utc_hour(wall_ms).alias("hr"),
+                                     F.lit("00").alias("mi")))
 
 
 def valid_startups(records: DataFrame, tz: str | None = None, dedup: bool = True,

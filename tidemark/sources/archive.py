@@ -23,9 +23,22 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than task slots over all slots.
+
+    A large archive already has at least one split per slot and is returned
+    as it is; a small one (for instance a single Parquet row group) would
+    otherwise decode in one task.  Only the scan is planned to count splits.
+    """
+    slots = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_archive(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """An archived topic table with the record columns."""
-    return read_table(spark, tables_dir, name).select(*_RECORD_COLUMNS)
+    return spread(spark, read_table(spark, tables_dir, name).select(*_RECORD_COLUMNS))
 
 
 def stream_archive(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:

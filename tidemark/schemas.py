@@ -26,3 +26,9 @@ DOC_COLUMNS = ["index_name", "doc_id", "mid", "uid", "ar", "ch", "vc", "dt", "hr
 ORDER_COLUMNS = ["id", "province_id", "order_status", "user_id", "final_total_amount",
                  "benefit_reduce_amount", "original_total_amount", "feight_fee",
                  "expire_time", "create_time", "operate_time"]
+
+# A quarantined message with the batch that wrote it.
+QUARANTINE_SCHEMA = StructType([
+    StructField("partition", IntegerType()), StructField("offset", LongType()),
+    StructField("reject_reason", StringType()), StructField("value", StringType()),
+    StructField("batch_id", LongType())])

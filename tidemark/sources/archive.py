@@ -41,16 +41,26 @@ def read_archive(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spread(spark, read_table(spark, tables_dir, name).select(*_RECORD_COLUMNS))
 
 
-def stream_archive(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_archive(spark: SparkSession, folder: str, file_glob: str | None = None,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Replay archived records from Parquet files as a stream, with a declared schema.
 
-    Files are taken in modification-time order; ``max_files_per_trigger``
-    bounds the size of one micro-batch.
+    Reads the files of ``folder`` matching ``file_glob`` (all files when
+    None), in modification-time order; ``max_files_per_trigger`` bounds the
+    size of one micro-batch.
     """
     reader = spark.readStream.schema(RECORD_SCHEMA)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path).select(*_RECORD_COLUMNS)
+    return reader.parquet(folder).select(*_RECORD_COLUMNS)
+
+
+def stream_table(spark: SparkSession, tables_dir: str, name: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Replay the archived table ``<tables_dir>/<name>.parquet`` as a stream."""
+    return stream_archive(spark, tables_dir, f"{name}.parquet", max_files_per_trigger)
 
 
 def kafka_options(bootstrap_servers: str, topic: str, group_id: str | None = None,

@@ -60,7 +60,12 @@ def _valid(records: DataFrame) -> DataFrame:
 
 def routed(records: DataFrame, keyed: bool = False) -> DataFrame:
     """One message per valid envelope: (partition, offset, topic[, key], value)."""
-    rows = _valid(records)
+    return routed_from(decode_envelopes(records), keyed)
+
+
+def routed_from(decoded: DataFrame, keyed: bool = False) -> DataFrame:
+    """``routed`` over envelopes already decoded by ``decode_envelopes``."""
+    rows = decoded.where(F.col("reject_reason").isNull())
     cols = [F.col("target_topic").alias("route")]
     if keyed:
         cols.append(J.scalar_text(J.member(F.col("data"), "id")).alias("key"))
@@ -74,7 +79,12 @@ def routed(records: DataFrame, keyed: bool = False) -> DataFrame:
 
 def rejected(records: DataFrame) -> DataFrame:
     """Envelopes that cannot be routed, with the first failing reason."""
-    rows = decode_envelopes(records).where(F.col("reject_reason").isNotNull())
+    return rejected_from(decode_envelopes(records))
+
+
+def rejected_from(decoded: DataFrame) -> DataFrame:
+    """``rejected`` over envelopes already decoded by ``decode_envelopes``."""
+    rows = decoded.where(F.col("reject_reason").isNotNull())
     return distinct_messages(rows.select("topic", "partition", "offset", "reject_reason",
                                          F.col("envelope").alias("value"))).drop("topic")
 

@@ -15,6 +15,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from tidemark.operators import cdc as C
 from tidemark.schemas import QUARANTINE_SCHEMA
+from tidemark.sources.archive import spread
 from tidemark.sinks.positions import save_positions
 from tidemark.sinks.tables import read_partitioned, write_partitions
 from tidemark.streaming.runner import read_or_empty, run_available
@@ -37,14 +38,16 @@ class ChangeRouterJob:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         tag = F.lit(batch_id).cast("bigint").alias("batch_id")
-        decoded = batch.persist()
+        records = spread(batch.sparkSession, batch)
+        decoded = C.decode_envelopes(records).persist()
         try:
-            rejects = C.rejected(decoded)
+            rejects = C.rejected_from(decoded)
             write_partitions(rejects.select("*", tag), self.quarantine_path, ["batch_id"])
-            routed = C.routed(decoded)
+            routed = C.routed_from(decoded)
             write_partitions(routed.select("partition", "offset", "value", "topic", tag),
                              self.routed_path, ["topic", "batch_id"])
-            save_positions(decoded, self.positions_path, self.group_id, batch_id)
+            save_positions(decoded.select("topic", "partition", "offset"), self.positions_path,
+                           self.group_id, batch_id)
         finally:
             decoded.unpersist()
 

@@ -23,6 +23,7 @@ from tidemark.operators import documents as D
 from tidemark.operators.keyed import distinct_messages
 from tidemark.operators.startup import decode_startups
 from tidemark.schemas import DOC_COLUMNS, QUARANTINE_SCHEMA
+from tidemark.sources.archive import spread
 from tidemark.sinks import index as I
 from tidemark.sinks.positions import save_positions
 from tidemark.sinks.tables import read_partitioned, write_partitions
@@ -76,7 +77,7 @@ class DailyActiveJob:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Handle one micro-batch; safe to repeat with the same id and input."""
         spark = batch.sparkSession
-        decoded = decode_startups(batch).persist()
+        decoded = decode_startups(spread(batch.sparkSession, batch)).persist()
         try:
             write_rejects(decoded, self.quarantine_path, batch_id)
             valid = decoded.where(F.col("reject_reason").isNull())

@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tidemark.functions import jsonval as J
 from tidemark.operators import cdc as C
 from tidemark.operators import orders as O
 from tidemark.operators.keyed import distinct_messages
+from tidemark.sources.archive import spread
 from tidemark.sinks.tables import read_partitioned, write_partitions
 from tidemark.streaming.runner import read_or_empty, run_available
 
@@ -36,13 +38,13 @@ class OrderWideJob:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         tag = F.lit(batch_id).cast("bigint").alias("batch_id")
+        batch = spread(spark, batch)
         decoded = C.decode_envelopes(batch).persist()
         try:
-            routed = C.routed(batch)
+            routed = C.routed_from(decoded)
             write_partitions(routed.select("*", tag), self.routed_path, ["topic", "batch_id"])
             rows = decoded.where(F.col("reject_reason").isNull()
                                  & (F.col("target_topic") == O.ORDER_TOPIC))
-            from tidemark.functions import jsonval as J
             orders = distinct_messages(O.typed_orders(rows.where(J.is_object(F.col("data"))),
                                                       keep=("topic", "partition", "offset"))).drop("topic")
             known = read_or_empty(lambda: read_partitioned(spark, self.buyers_path, BUYER_SCHEMA),

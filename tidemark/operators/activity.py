@@ -35,14 +35,26 @@ def new_in_batch(valid: DataFrame) -> DataFrame:
     return firsts.select("batch_id", "dt", "mid", "partition", "offset")
 
 
-def dedup_counts(valid: DataFrame) -> DataFrame:
-    """Valid rows and first-seen rows per (batch_id, partition)."""
-    firsts = new_in_batch(valid).groupBy("batch_id", "partition").agg(
-        F.count(F.lit(1)).alias("first_seen_rows"))
-    totals = valid.groupBy("batch_id", "partition").agg(F.count(F.lit(1)).alias("valid_rows"))
-    return (totals.join(firsts, ["batch_id", "partition"], "left")
-            .select("batch_id", "partition", "valid_rows",
-                    F.coalesce("first_seen_rows", F.lit(0)).cast("bigint").alias("first_seen_rows")))
+def dedup_counts(valid_messages: DataFrame) -> DataFrame:
+    """Valid rows and first-seen rows per (batch_id, partition).
+
+    One aggregation over two grouping sets reads the messages once: per
+    (batch_id, partition) it counts rows, per (dt, mid) it finds the first
+    row; the first rows are then counted by their own batch and partition.
+    """
+    sets = (valid_messages.groupingSets([["batch_id", "partition"], ["dt", "mid"]],
+                                        "batch_id", "partition", "dt", "mid")
+            .agg(F.count(F.lit(1)).alias("n"), F.grouping_id().alias("_level"),
+                 F.min(F.struct(*[F.col(c) for c in ARRIVAL_ORDER])).alias("_first")))
+    is_total = F.col("_level") == 3
+    rows = sets.select(
+        F.when(is_total, F.col("batch_id")).otherwise(F.col("_first.batch_id")).alias("batch_id"),
+        F.when(is_total, F.col("partition")).otherwise(F.col("_first.partition")).alias("partition"),
+        F.when(is_total, F.col("n")).otherwise(F.lit(0)).alias("valid_rows"),
+        F.when(is_total, F.lit(0)).otherwise(F.lit(1)).alias("first_seen_rows"))
+    return (rows.groupBy("batch_id", "partition")
+            .agg(F.sum("valid_rows").cast("bigint").alias("valid_rows"),
+                 F.sum("first_seen_rows").cast("bigint").alias("first_seen_rows")))
 
 
 def daily_active(valid: DataFrame) -> DataFrame:
@@ -61,12 +73,16 @@ def hourly_active(valid: DataFrame) -> DataFrame:
 
 
 def version_adoption(valid: DataFrame) -> DataFrame:
-    """Distinct devices per (dt, vc) and their share of the day's active devices."""
-    per_version = valid.groupBy("dt", "vc").agg(F.count_distinct("mid").alias("devices"))
-    per_day = daily_active(valid)
-    return (per_version.join(per_day, "dt")
-            .select("dt", "vc", "devices",
-                    (F.col("devices") / F.col("active_devices")).cast("double").alias("share")))
+    """Distinct devices per (dt, vc) and their share of the day's active devices.
+
+    One aggregation over grouping sets (dt, vc) and (dt) counts both, and a
+    window over each day's few rows divides them, so the log is read once.
+    """
+    counts = (valid.groupingSets([["dt", "vc"], ["dt"]], "dt", "vc")
+              .agg(F.count_distinct("mid").alias("devices"), F.grouping_id().alias("_level")))
+    day_total = F.max(F.when(F.col("_level") == 1, F.col("devices"))).over(Window.partitionBy("dt"))
+    return (counts.withColumn("_active", day_total).where(F.col("_level") == 0)
+            .select("dt", "vc", "devices", (F.col("devices") / F.col("_active")).cast("double").alias("share")))
 
 
 def top_devices(valid: DataFrame, k: int = 10) -> DataFrame:
@@ -107,18 +123,20 @@ def rolling_active(valid: DataFrame, days: int, name: str) -> DataFrame:
     active day.  Each (mid, dt) pair then adds +1 at its day and -1 where its
     span ends; a running sum over the calendar gives the count.  The per-device
     window holds one row per active day, and the running sum runs over one row
-    per calendar day, so neither grows with the number of start-ups.
+    per calendar day, so neither grows with the number of start-ups; the log
+    is read once.
     """
     pairs = valid.select("mid", F.unix_date(F.to_date("dt")).alias("d")).distinct()
     nxt = F.lead("d").over(Window.partitionBy("mid").orderBy("d"))
     spans = pairs.select("d", F.least(F.col("d") + days, F.coalesce(nxt, F.col("d") + days)).alias("e"))
-    deltas = (spans.select(F.col("d").alias("day"), F.lit(1).alias("delta"))
-              .unionByName(spans.select(F.col("e").alias("day"), F.lit(-1).alias("delta")))
-              .groupBy("day").agg(F.sum("delta").alias("delta")))
-    running = deltas.select("day", F.sum("delta").over(
+    end = F.col("e")
+    marks = spans.select(F.explode(F.array(
+        F.struct(F.col("d").alias("day"), F.lit(1).alias("delta"), F.lit(1).alias("present")),
+        F.struct(end.alias("day"), F.lit(-1).alias("delta"), F.lit(0).alias("present")))).alias("m"))
+    per_day = marks.groupBy("m.day").agg(F.sum("m.delta").alias("delta"), F.max("m.present").alias("present"))
+    running = per_day.select("day", "present", F.sum("delta").over(
         Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)).alias("active"))
-    present = valid.select(F.unix_date(F.to_date("dt")).alias("day")).distinct()
-    return (present.join(running, "day")
+    return (running.where(F.col("present") == 1)
             .select(F.date_from_unix_date("day").cast("string").alias("dt"),
                     F.col("active").cast("bigint").alias(name)))
 
@@ -149,18 +167,20 @@ def device_user_links(valid: DataFrame) -> DataFrame:
 
 
 def retention(valid: DataFrame) -> DataFrame:
-    """Devices by first day in the log, and how many returned 1 and 7 days later."""
+    """Devices by first day in the log, and how many returned 1 and 7 days later.
+
+    A window over each device's distinct active days (one row per day) marks
+    its cohort; one aggregation per cohort then counts the cohort and its
+    returns.
+    """
     pairs = valid.select("mid", F.unix_date(F.to_date("dt")).alias("d")).distinct()
-    cohorts = pairs.groupBy("mid").agg(F.min("d").alias("c"))
-    returns = (pairs.join(cohorts, "mid").select("mid", "c", (F.col("d") - F.col("c")).alias("gap"))
-               .where(F.col("gap").isin(1, 7))
-               .groupBy("c").agg(F.count(F.when(F.col("gap") == 1, 1)).alias("retained_d1"),
-                                 F.count(F.when(F.col("gap") == 7, 1)).alias("retained_d7")))
-    sizes = cohorts.groupBy("c").agg(F.count(F.lit(1)).alias("cohort_devices"))
-    return (sizes.join(returns, "c", "left")
-            .select(F.date_from_unix_date("c").cast("string").alias("cohort_dt"), "cohort_devices",
-                    F.coalesce("retained_d1", F.lit(0)).cast("bigint").alias("retained_d1"),
-                    F.coalesce("retained_d7", F.lit(0)).cast("bigint").alias("retained_d7")))
+    cohort = F.min("d").over(Window.partitionBy("mid"))
+    gaps = pairs.select(cohort.alias("c"), (F.col("d") - cohort).alias("gap"))
+    return (gaps.groupBy("c").agg(F.count(F.when(F.col("gap") == 0, 1)).alias("cohort_devices"),
+                                 F.count(F.when(F.col("gap") == 1, 1)).alias("retained_d1"),
+                                 F.count(F.when(F.col("gap") == 7, 1)).alias("retained_d7"))
+            .select(F.date_from_unix_date("c").cast("string").alias("cohort_dt"),
+                    *[F.col(c).cast("bigint").alias(c) for c in ("cohort_devices", "retained_d1", "retained_d7")]))
 
 
 def device_clusters(valid: DataFrame) -> DataFrame:
@@ -175,10 +195,8 @@ def device_clusters(valid: DataFrame) -> DataFrame:
     links = valid.where(F.col("uid").isNotNull()).select(
         F.concat(F.lit("0"), F.col("mid")).alias("a"), F.concat(F.lit("1"), F.col("uid")).alias("b")
     ).distinct()
-    devices = links.select(F.col("a").alias("node")).distinct()
-    solved = components(links)
-    labelled = devices.join(solved, "node", "left").select(
-        F.substring("node", 2, 1 << 20).alias("mid"),
-        F.substring(F.coalesce("root", "node"), 2, 1 << 20).alias("component"))
+    solved = components(links).where(F.col("node").startswith("0"))
+    labelled = solved.select(F.substring("node", 2, 1 << 20).alias("mid"),
+                             F.substring("root", 2, 1 << 20).alias("component"))
     sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("component_devices"))
     return labelled.join(sizes, "component").select("mid", "component", "component_devices")

@@ -9,7 +9,7 @@ of a key in arrival order wins, null fields included.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.config import INDEX_PREFIX
@@ -77,13 +77,21 @@ def seen_union(existing: DataFrame, valid: DataFrame) -> DataFrame:
 
 
 def new_devices_daily(existing: DataFrame, valid: DataFrame) -> DataFrame:
-    """Devices whose first date ever (index history included) is each log date."""
-    firsts = (existing.select("mid", "dt").unionByName(valid.select("mid", "dt"))
-              .groupBy("mid").agg(F.min("dt").alias("dt"))
-              .groupBy("dt").agg(F.count(F.lit(1)).alias("new_devices")))
-    days = valid.select("dt").distinct()
-    return (days.join(firsts, "dt", "left")
-            .select("dt", F.coalesce("new_devices", F.lit(0)).cast("bigint").alias("new_devices")))
+    """Devices whose first date ever (index history included) is each log date.
+
+    History and log pairs are tagged by origin and reduced to distinct
+    (mid, dt); a window over each device's dates (one row per date) marks its
+    first, and one aggregation per date counts first dates and keeps the
+    dates the log has.
+    """
+    tagged = (existing.select("mid", "dt", F.lit(0).alias("in_log"))
+              .unionByName(valid.select("mid", "dt", F.lit(1).alias("in_log"))))
+    pairs = tagged.groupBy("mid", "dt").agg(F.max("in_log").alias("in_log"))
+    first = F.min("dt").over(Window.partitionBy("mid"))
+    per_day = (pairs.select("dt", "in_log", (F.col("dt") == first).alias("is_first"))
+               .groupBy("dt").agg(F.count(F.when(F.col("is_first"), 1)).alias("new_devices"),
+                                  F.max("in_log").alias("in_log")))
+    return per_day.where(F.col("in_log") == 1).select("dt", F.col("new_devices").cast("bigint"))
 
 
 def write_counts(valid: DataFrame, prefix: str = INDEX_PREFIX) -> DataFrame:

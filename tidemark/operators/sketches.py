@@ -32,23 +32,25 @@ def approx_rolling_devices(valid: DataFrame, days: int, name: str, lg_k: int = H
     rows, and no join between days.
     """
     daily = daily_sketches(valid, lg_k).select(F.unix_date(F.to_date("dt")).alias("d"), "sketch")
-    spread = daily.select(F.explode(F.sequence(F.col("d"), F.col("d") + (days - 1))).alias("end_day"),
-                          "sketch")
-    present = daily.select(F.col("d").alias("end_day"))
-    unions = (spread.join(present, "end_day", "left_semi").groupBy("end_day")
-              .agg(F.hll_union_agg("sketch", True).alias("sketch")))
-    return unions.select(F.date_from_unix_date("end_day").cast("string").alias("dt"),
-                         F.hll_sketch_estimate("sketch").cast("bigint").alias(name))
+    spread = daily.select("d", "sketch", F.explode(F.sequence(F.col("d"), F.col("d") + (days - 1))).alias("end_day"))
+    unions = (spread.groupBy("end_day")
+              .agg(F.hll_union_agg("sketch", True).alias("sketch"),
+                   F.max((F.col("end_day") == F.col("d")).cast("int")).alias("present")))
+    return unions.where(F.col("present") == 1).select(
+        F.date_from_unix_date("end_day").cast("string").alias("dt"),
+        F.hll_sketch_estimate("sketch").cast("bigint").alias(name))
 
 
 def heavy_devices(valid: DataFrame, share: float = 0.0075) -> DataFrame:
     """Devices producing more than ``share`` of all start-ups, with their counts.
 
     Per-device counts are a partial aggregation (one row per device per map
-    task), so they are exact at the cost of one small shuffle; the total is a
-    single number.  The default share sits between the 0.5% below which no
-    device may be reported and the 1% above which every device must be.
+    task), so they are exact at the cost of one small shuffle.  The counts are
+    checkpointed to the shared checkpoint folder, so the total (one number)
+    and the filter read them instead of the log.  The default share sits
+    between the 0.5% below which no device may be reported and the 1% above
+    which every device must be.
     """
-    counts = valid.groupBy("mid").agg(F.count(F.lit(1)).alias("est_starts"))
+    counts = valid.groupBy("mid").agg(F.count(F.lit(1)).alias("est_starts")).checkpoint()
     total = counts.agg(F.sum("est_starts")).first()[0] or 0
     return counts.where(F.col("est_starts") > F.lit(share * total))

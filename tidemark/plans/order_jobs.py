@@ -39,8 +39,18 @@ def order_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode_order_changes(change_log(spark, tables_dir))
 
 
+def _orders_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded order rows checkpointed to the shared folder.
+
+    The first-order flag reads the orders twice (first order per user, then
+    the flag per row); reading a checkpoint of the narrow typed rows avoids
+    parsing every envelope twice and cuts the lineage.
+    """
+    return order_decode(spark, tables_dir).checkpoint()
+
+
 def order_first_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
-    flagged = O.first_order_flags(order_decode(spark, tables_dir))
+    flagged = O.first_order_flags(_orders_once(spark, tables_dir))
     return flagged.select("partition", "offset", "id", "user_id", "if_first_order")
 
 
@@ -62,7 +72,7 @@ WIDE_COLUMNS = [*DECODED_COLUMNS, "if_first_order", *O.PROVINCE_FIELDS, "user_ag
 
 
 def build_wide(changes: DataFrame, provinces: DataFrame, users: DataFrame) -> DataFrame:
-    orders = decode_order_changes(changes)
+    orders = decode_order_changes(changes).checkpoint()
     flagged = O.first_order_flags(orders)
     return O.with_buyer(O.with_province(flagged, provinces), users).select(*WIDE_COLUMNS)
 
@@ -88,7 +98,7 @@ def order_gmv_province_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def first_order_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    flagged = O.first_order_flags(order_decode(spark, tables_dir))
+    flagged = O.first_order_flags(_orders_once(spark, tables_dir))
     return (flagged.where(F.col("if_first_order") == "1").groupBy("create_date")
             .agg(F.count_distinct("id").alias("first_orders")))
 

@@ -31,6 +31,7 @@ CASES = [
     (jobs.device_longest_streak, sql.LONGEST_STREAK_SQL),
     (jobs.device_user_links, sql.DEVICE_USER_LINKS_SQL),
     (jobs.dau_retention, sql.RETENTION_SQL),
+    (jobs.province_daily_active, sql.DAILY_DEVICES_BY_PROVINCE_SQL),
 ]
 
 

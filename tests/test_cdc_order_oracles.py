@@ -25,6 +25,7 @@ CASES = [
     (order_jobs.order_age_gender_day, sql.ORDERS_BY_AGE_AND_GENDER_SQL, []),
     (order_jobs.province_order_top, sql.TOP_PROVINCES_PER_DAY_SQL, []),
     (order_jobs.user_age_distribution, sql.USERS_BY_AGE_AND_GENDER_SQL, []),
+    (order_jobs.order_status_daily, sql.CURRENT_ORDERS_PER_DAY_AND_STATUS_SQL, []),
 ]
 
 

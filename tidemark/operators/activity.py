@@ -200,3 +200,19 @@ def device_clusters(valid: DataFrame) -> DataFrame:
                              F.substring("root", 2, 1 << 20).alias("component"))
     sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("component_devices"))
     return labelled.join(sizes, "component").select("mid", "component", "component_devices")
+
+
+def daily_by_province(first_rows: DataFrame, provinces: DataFrame) -> DataFrame:
+    """First-seen devices per event date and province, matching area code to province.
+
+    The province dimension is reduced to one province per area code (the
+    smallest id) so a repeated code cannot count a device twice; devices
+    whose area matches no province form a group with null province.
+    """
+    by_area = (provinces.where(F.col("area_code").isNotNull()).groupBy("area_code")
+               .agg(F.min(F.struct("id", "name")).alias("p"))
+               .select(F.col("area_code").alias("ar"), F.col("p.id").alias("province_id"),
+                       F.col("p.name").alias("province_name")))
+    from tidemark.operators.joins import broadcast_if_bounded
+    return (first_rows.select("dt", "ar").join(broadcast_if_bounded(by_area), "ar", "left")
+            .groupBy("dt", "province_id", "province_name").agg(F.count(F.lit(1)).alias("devices")))

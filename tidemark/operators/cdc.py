@@ -125,3 +125,22 @@ def current_state(records: DataFrame) -> DataFrame:
                         ["route", "id", "batch_id", "offset", "partition", "change_type", "value"])
     return (last.where(F.coalesce(F.col("change_type"), F.lit("")) != "delete")
             .select(F.col("route").alias("topic"), "id", "value"))
+
+
+def capture_lag(records: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Delay from a change's commit (envelope ``ts``) to its arrival on the topic.
+
+    Per target topic and processing date: routed messages with a change time,
+    and the median, 99th percentile and largest delay in milliseconds.
+    ``percentile_approx`` keeps a mergeable summary per group, so a busy table
+    is summarised map-side.
+    """
+    rows = distinct_messages(decode_envelopes(records).where(
+        F.col("reject_reason").isNull() & F.col("change_ts").isNotNull())
+        .select("topic", "partition", "offset", "target_topic", "proc_date",
+                (T.epoch_ms(F.col("timestamp")) - F.col("change_ts") * 1000).alias("lag_ms")))
+    q = F.percentile_approx("lag_ms", [0.5, 0.99], accuracy)
+    return (rows.groupBy(F.col("target_topic").alias("topic"), "proc_date")
+            .agg(F.count(F.lit(1)).alias("messages"), q.alias("q"), F.max("lag_ms").alias("max_lag_ms"))
+            .select("topic", "proc_date", "messages", F.col("q")[0].alias("p50_lag_ms"),
+                    F.col("q")[1].alias("p99_lag_ms"), "max_lag_ms"))

@@ -155,3 +155,10 @@ def mau_rolling_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 def heavy_devices_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tidemark.operators.sketches import heavy_devices
     return heavy_devices(_valid(spark, tables_dir))
+
+
+def province_daily_active(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily active devices per province of the area code of each device's first start-up."""
+    from tidemark.sources.archive import read_table
+    provinces = read_table(spark, tables_dir, "base_province")
+    return A.daily_by_province(_first_rows(spark, tables_dir), provinces)

@@ -192,3 +192,11 @@ SELECT CAST(c.cohort AS VARCHAR) AS cohort_dt, count(*) AS cohort_devices,
 FROM (SELECT mid, min(CAST(dt AS DATE)) AS cohort FROM valid GROUP BY mid) c
 GROUP BY c.cohort
 """
+
+DAILY_DEVICES_BY_PROVINCE_SQL = _W + """
+SELECT f.dt, p.id AS province_id, p.name AS province_name, count(*) AS devices
+FROM first_seen f
+LEFT JOIN (SELECT area_code, min(id) AS id, arg_min(name, id) AS name FROM base_province
+           WHERE area_code IS NOT NULL GROUP BY area_code) p ON f.ar = p.area_code
+GROUP BY ALL
+"""

@@ -55,3 +55,8 @@ def cdc_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = run_dir(spark, "current_state")
     write_partitions(state, path, ["topic"])
     return read_partitioned(spark, path, state.schema)
+
+
+def change_capture_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long changes take from commit to the change topic, per topic and day."""
+    return C.capture_lag(change_log(spark, tables_dir))

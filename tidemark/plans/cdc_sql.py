@@ -197,3 +197,7 @@ SELECT """ + _AGE_GROUP.format(
   gender, count(*) AS users
 FROM user_info GROUP BY ALL
 """
+
+CURRENT_ORDERS_PER_DAY_AND_STATUS_SQL = _O + """
+SELECT create_date, order_status, count(*) AS orders FROM latest GROUP BY ALL
+"""

@@ -143,3 +143,9 @@ def order_amount_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataF
     return (orders.groupBy("create_date").agg(q.alias("q"))
             .select("create_date", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
                     F.col("q")[2].alias("p99")))
+
+
+def order_status_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current orders per creation date and status code: where each day's orders stand now."""
+    orders = current_orders(change_log(spark, tables_dir))
+    return orders.groupBy("create_date", "order_status").agg(F.count(F.lit(1)).alias("orders"))

@@ -20,10 +20,25 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     return spark
 
 
+def size_for_input(spark: SparkSession, input_bytes: int, partition_bytes: int = 256 << 20) -> None:
+    """Size shuffles for an input of ``input_bytes``.
+
+    Starts with one shuffle partition per ``partition_bytes`` of input (at
+    least the number of task slots) and lets adaptive execution merge small
+    ones, so a partition neither spills heavily nor leaves cores idle; scans
+    split files at the same size.
+    """
+    slots = spark.sparkContext.defaultParallelism
+    spark.conf.set("spark.sql.shuffle.partitions", str(max(slots, input_bytes // partition_bytes)))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(partition_bytes // 2))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(partition_bytes // 2))
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written tables.
 

@@ -78,12 +78,20 @@ def kafka_options(bootstrap_servers: str, topic: str, group_id: str | None = Non
 
 def stream_kafka(spark: SparkSession, bootstrap_servers: str, topic: str,
                  group_id: str | None = None, starting_offsets: str = "latest",
-                 max_offsets_per_trigger: int | None = None) -> DataFrame:
-    """Subscribe to a live topic; needs the Kafka connector on the classpath."""
+                 max_offsets_per_trigger: int | None = None,
+                 min_partitions: int | None = None) -> DataFrame:
+    """Subscribe to a live topic; needs the Kafka connector on the classpath.
+
+    ``max_offsets_per_trigger`` bounds a micro-batch; ``min_partitions``
+    splits large per-partition offset ranges into more tasks than the topic
+    has partitions, so decoding uses every core without a shuffle.
+    """
     reader = spark.readStream.format("kafka").options(
         **kafka_options(bootstrap_servers, topic, group_id, starting_offsets))
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
     return reader.load().select(
         F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"),
         "topic", "partition", "offset", "timestamp", F.col("timestampType").alias("timestamp_type"))

@@ -168,3 +168,27 @@ def test_late_drop_counts_rows_behind_the_watermark(spark):
     job = LateDropJob(f"{root}/out")
     job.run(stream_archive(spark, f"{root}/in", max_files_per_trigger=1))
     assert dict((r["dt"], r["late_rows"]) for r in job.drops(spark).collect()) == {"2024-01-01": 2}
+
+
+def test_order_stream_flags_one_first_order_per_buyer(spark):
+    from tidemark.operators.joins import broadcast_if_bounded
+    from tidemark.plans import order_jobs
+    from tidemark.sources.archive import read_table
+    from tidemark.streaming.orders import OrderWideJob
+
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    log = read_archive(spark, tables, "db_changes")
+    rows = [(r["partition"], r["offset"], r["timestamp"].replace(tzinfo=at("2024-01-01T00:00:00").tzinfo), r["value"])
+            for r in log.select("partition", "offset", "timestamp", "value").collect()]
+    root = _scratch()
+    stage_batches(f"{root}/in", _split(rows, 3), topic="db_binlog")
+    job = OrderWideJob(f"{root}/out", broadcast_if_bounded(read_table(spark, tables, "base_province")),
+                       read_table(spark, tables, "user_info"))
+    job.run(stream_archive(spark, f"{root}/in", max_files_per_trigger=1))
+    wide = job.wide(spark)
+    batch = order_jobs.order_wide_build(spark, tables)
+    assert sorted(wide.select("partition", "offset").collect()) == sorted(batch.select("partition", "offset").collect())
+    firsts = wide.where(F.col("if_first_order") == "1").groupBy("user_id").agg(F.count_distinct("id").alias("n"))
+    assert firsts.where("n > 1").count() == 0
+    buyers = wide.where(F.col("user_id").isNotNull() & F.col("id").isNotNull()).select("user_id").distinct().count()
+    assert firsts.count() == buyers

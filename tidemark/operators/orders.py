@@ -70,6 +70,10 @@ def first_order_flags(orders: DataFrame) -> DataFrame:
 PROVINCE_FIELDS = {"province_name": "name", "province_area_code": "area_code",
                    "province_iso_code": "iso_code", "province_iso_3166_2": "iso_3166_2"}
 
+# Columns of the wide order table, in output order.
+DECODED_COLUMNS = ["partition", "offset", *ORDER_COLUMNS, "create_date", "create_hour"]
+WIDE_COLUMNS = [*DECODED_COLUMNS, "if_first_order", *PROVINCE_FIELDS, "user_age_group", "user_gender"]
+
 
 def with_province(orders: DataFrame, provinces: DataFrame) -> DataFrame:
     """Attach province name and codes; unmatched orders keep null attributes."""

@@ -9,14 +9,14 @@ return what was written.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemark.config import prepare_session, run_dir
 from tidemark.operators import activity as A
 from tidemark.operators import startup as S
+from tidemark.operators.sketches import approx_daily_devices, approx_rolling_devices, heavy_devices
 from tidemark.schemas import STARTUP_COLUMNS
 from tidemark.sinks.tables import read_partitioned, write_partitions
-from tidemark.sources.archive import read_archive
+from tidemark.sources.archive import read_archive, read_table
 
 STARTUP_TOPIC_TABLE = "startup_log"
 
@@ -143,22 +143,18 @@ def device_user_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dau_approx_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tidemark.operators.sketches import approx_daily_devices
     return approx_daily_devices(_valid(spark, tables_dir, dedup=False))
 
 
 def mau_rolling_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tidemark.operators.sketches import approx_rolling_devices
     return approx_rolling_devices(_valid(spark, tables_dir, dedup=False), 30, "approx_devices_30d")
 
 
 def heavy_devices_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tidemark.operators.sketches import heavy_devices
     return heavy_devices(_valid(spark, tables_dir))
 
 
 def province_daily_active(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily active devices per province of the area code of each device's first start-up."""
-    from tidemark.sources.archive import read_table
     provinces = read_table(spark, tables_dir, "base_province")
     return A.daily_by_province(_first_rows(spark, tables_dir), provinces)

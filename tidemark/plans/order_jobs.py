@@ -13,11 +13,9 @@ from tidemark.operators import orders as O
 from tidemark.operators.joins import broadcast_if_bounded
 from tidemark.operators.keyed import distinct_messages
 from tidemark.plans.cdc_jobs import change_log
-from tidemark.schemas import ORDER_COLUMNS
 from tidemark.sinks.tables import read_partitioned, write_partitions, write_table
 from tidemark.sources.archive import read_table
 
-DECODED_COLUMNS = ["partition", "offset", *ORDER_COLUMNS, "create_date", "create_hour"]
 
 
 def decode_order_changes(changes: DataFrame) -> DataFrame:
@@ -26,7 +24,7 @@ def decode_order_changes(changes: DataFrame) -> DataFrame:
             .where(F.col("reject_reason").isNull() & (F.col("target_topic") == O.ORDER_TOPIC)
                    & J.is_object(F.col("data"))))
     typed = O.typed_orders(rows, keep=("topic", "partition", "offset"))
-    return distinct_messages(typed).select(*DECODED_COLUMNS)
+    return distinct_messages(typed).select(*O.DECODED_COLUMNS)
 
 
 def current_orders(changes: DataFrame) -> DataFrame:
@@ -68,13 +66,12 @@ def order_user_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enriched.select("partition", "offset", "id", "user_id", "user_gender", "user_age_group")
 
 
-WIDE_COLUMNS = [*DECODED_COLUMNS, "if_first_order", *O.PROVINCE_FIELDS, "user_age_group", "user_gender"]
 
 
 def build_wide(changes: DataFrame, provinces: DataFrame, users: DataFrame) -> DataFrame:
     orders = decode_order_changes(changes).checkpoint()
     flagged = O.first_order_flags(orders)
-    return O.with_buyer(O.with_province(flagged, provinces), users).select(*WIDE_COLUMNS)
+    return O.with_buyer(O.with_province(flagged, provinces), users).select(*O.WIDE_COLUMNS)
 
 
 def order_wide_build(spark: SparkSession, tables_dir: str) -> DataFrame:

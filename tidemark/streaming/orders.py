@@ -59,8 +59,7 @@ class OrderWideJob:
                     .drop("first_id"))
             flagged = fresh.unionByName(seen)
             wide = O.with_buyer(O.with_province(flagged, self.provinces), self.users)
-            from tidemark.plans.order_jobs import WIDE_COLUMNS
-            write_partitions(wide.select(*WIDE_COLUMNS, tag), self.wide_path, ["batch_id"])
+            write_partitions(wide.select(*O.WIDE_COLUMNS, tag), self.wide_path, ["batch_id"])
             write_partitions(new_buyers.select("*", tag), self.buyers_path, ["batch_id"])
         finally:
             decoded.unpersist()
@@ -69,6 +68,5 @@ class OrderWideJob:
         run_available(stream, self.process, self.checkpoint)
 
     def wide(self, spark: SparkSession) -> DataFrame:
-        from tidemark.plans.order_jobs import WIDE_COLUMNS
         rows = spark.read.option("basePath", self.wide_path).parquet(self.wide_path)
-        return rows.dropDuplicates(["partition", "offset"]).select(*WIDE_COLUMNS)
+        return rows.dropDuplicates(["partition", "offset"]).select(*O.WIDE_COLUMNS)

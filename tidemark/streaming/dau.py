@@ -69,8 +69,9 @@ class DailyActiveJob:
         if self.mode == "by_event":
             return D.upserted(valid, "dt")
         firsts = D.first_documents(valid)
+        touched = firsts.select("index_name").distinct()
         earlier = read_or_empty(
-            lambda: I.read_keys(spark, self.index_path).where(F.col("batch_id") < batch_id),
+            lambda: I.read_keys(spark, self.index_path, touched).where(F.col("batch_id") < batch_id),
             lambda: spark.createDataFrame([], "index_name string, doc_id string, batch_id bigint"))
         return firsts.join(earlier, ["index_name", "doc_id"], "left_anti")
 

@@ -94,3 +94,31 @@ def test_tap_counts_rows_without_changing_them(spark):
     tapped, seen = tap(decoded, "decoded", F.col("reject_reason").isNotNull())
     assert sorted(tapped.collect()) == sorted(decoded.collect())
     assert seen.get == {"rows": 2, "flagged": 1}
+
+
+def test_compaction_keeps_the_current_documents(spark):
+    root = tempfile.mkdtemp(prefix="tidemark-index-")
+    docs = D.upserted(_valid_sample(spark), "dt")
+    I.write_batch(docs, root + "/index", 0)
+    I.write_batch(docs.where(F.col("doc_id") == "a").withColumn("vc", F.lit("v9")), root + "/index", 1)
+    current = sorted(I.read_index(spark, root + "/index").collect())
+    assert sorted(I.compact(spark, root + "/index", root + "/compacted").collect()) == current
+
+
+# Made-up change envelopes: routable ones, ones without a usable table, broken text.
+envelope = st.one_of(
+    st.builds(lambda table, data: json.dumps({"table": table, "data": data}),
+              st.one_of(st.sampled_from(["order_info", "User_Info ", ""]), st.none(), st.integers(0, 3)),
+              st.one_of(st.none(), st.dictionaries(st.sampled_from(["id", "x"]), st.integers(-5, 5)))),
+    st.sampled_from(["{bad", "", "[]", '"text"', '{"data":{}}']))
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+@given(values=st.lists(envelope, min_size=1, max_size=25), copies=st.integers(0, 4))
+def test_routed_plus_rejected_is_every_envelope(spark, values, copies):
+    from tidemark.operators import cdc as C
+    rows = [(i % 2, i, at("2024-01-01T00:00:00"), v) for i, v in enumerate(values)]
+    log = records(spark, rows + rows[:copies], topic="db_binlog")
+    routed = {(r[0], r[1]) for r in C.routed(log).select("partition", "offset").collect()}
+    rejected = {(r[0], r[1]) for r in C.rejected(log).select("partition", "offset").collect()}
+    assert not routed & rejected and len(routed | rejected) == len(values)

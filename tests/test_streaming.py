@@ -192,3 +192,18 @@ def test_order_stream_flags_one_first_order_per_buyer(spark):
     assert firsts.where("n > 1").count() == 0
     buyers = wide.where(F.col("user_id").isNotNull() & F.col("id").isNotNull()).select("user_id").distinct().count()
     assert firsts.count() == buyers
+
+
+def test_daily_count_state_survives_a_restart(spark, odd_startups):
+    log, rows = odd_startups
+    root = _scratch()
+    batches = _split(rows, 4)
+    stage_batches(f"{root}/in", batches[:2])
+    job = DailyCountJob(f"{root}/counts")
+    job.run(stream_archive(spark, f"{root}/in", max_files_per_trigger=1))
+    before = dict(job.counts(spark).collect())
+    stage_batches(f"{root}/in", batches)
+    job.run(stream_archive(spark, f"{root}/in", max_files_per_trigger=1))
+    after = dict(job.counts(spark).collect())
+    assert after == dict(A.daily_active(valid_startups(log)).collect())
+    assert all(after[dt] >= n for dt, n in before.items())

@@ -4,8 +4,9 @@ The index is a Parquet table partitioned by ``(index_name, batch_id)``.  Each
 batch writes the winning document of every key it touches into its own
 ``batch_id`` partitions with dynamic overwrite, so replaying a batch rewrites
 identical files.  Reading resolves each key to the document of its highest
-batch: an upsert where the whole document is replaced.  ``compact`` folds the
-batches of closed indexes into one partition.
+batch: an upsert where the whole document is replaced.  ``compact`` writes
+the resolved documents as a new single-batch table, for readers to switch to
+once a period is closed.
 """
 
 from __future__ import annotations
@@ -42,3 +43,13 @@ def read_keys(spark: SparkSession, path: str, index_names: DataFrame | None = No
     if index_names is not None:
         raw = raw.join(index_names, "index_name", "left_semi")
     return raw
+
+
+def compact(spark: SparkSession, path: str, target: str, index_names: DataFrame | None = None) -> DataFrame:
+    """Write the current documents of ``path`` (optionally some indexes only)
+    to ``target`` as batch 0, and return them read back from ``target``."""
+    docs = read_index(spark, path)
+    if index_names is not None:
+        docs = docs.join(index_names, "index_name", "left_semi")
+    write_batch(docs, target, 0)
+    return read_index(spark, target)

@@ -22,12 +22,12 @@ from tidemark.streaming.orders import OrderWideJob
 
 def _startups(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare_session(spark)
-    return stream_table(spark, tables_dir, "startup_log")
+    return stream_table(spark, tables_dir, "startup_log", tasks=spark.sparkContext.defaultParallelism)
 
 
 def _changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare_session(spark)
-    return stream_table(spark, tables_dir, "db_changes")
+    return stream_table(spark, tables_dir, "db_changes", tasks=spark.sparkContext.defaultParallelism)
 
 
 def _daily_active(spark, tables_dir, mode) -> DataFrame:

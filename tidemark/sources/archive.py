@@ -58,9 +58,15 @@ def stream_archive(spark: SparkSession, folder: str, file_glob: str | None = Non
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Replay the archived table ``<tables_dir>/<name>.parquet`` as a stream."""
-    return stream_archive(spark, tables_dir, f"{name}.parquet", max_files_per_trigger)
+                 max_files_per_trigger: int | None = None, tasks: int | None = None) -> DataFrame:
+    """Replay the archived table ``<tables_dir>/<name>.parquet`` as a stream.
+
+    An archive file may be a single split; ``tasks`` spreads each micro-batch
+    over that many tasks before decoding (a live topic uses ``minPartitions``
+    of ``stream_kafka`` instead).
+    """
+    stream = stream_archive(spark, tables_dir, f"{name}.parquet", max_files_per_trigger)
+    return stream.repartition(tasks) if tasks else stream
 
 
 def kafka_options(bootstrap_servers: str, topic: str, group_id: str | None = None,

@@ -36,7 +36,8 @@ def _event_ms(ts: Column) -> Column:
 
 
 def decode_startups(records: DataFrame, tz: str | None = None,
-                    batch_interval_ms: int = BATCH_INTERVAL_MS) -> DataFrame:
+                    batch_interval_ms: int = BATCH_INTERVAL_MS,
+                    fields: tuple[str, ...] = DEVICE_FIELDS, with_value: bool = True) -> DataFrame:
     """Decode every record; invalid ones keep a ``reject_reason``.
 
     ``dt``/``hr`` are the event date and hour of ``ts`` in UTC, or in zone
@@ -46,26 +47,30 @@ def decode_startups(records: DataFrame, tz: str | None = None,
     Decoding runs as a chain of projections, each reading the previous one's
     columns, so the message is parsed once and every member is extracted once
     per row (the optimizer does not inline a projection that would repeat
-    such work).
+    such work).  ``fields`` names the device fields to extract (``mid`` is
+    always extracted, for validation) and ``with_value`` keeps the raw value;
+    the fence computes every column it carries, so queries ask for only what
+    they use.
     """
-    keep = ["topic", "partition", "offset", "timestamp", "value"]
+    fields = ("mid", *[f for f in fields if f != "mid"])
+    keep = ["topic", "partition", "offset", "timestamp"] + (["value"] if with_value else [])
     parsed = records.select(*keep, J.parse_object(F.col("value")).alias("_obj"))
     members = parsed.select(*keep, "_obj", J.member(F.col("_obj"), "ts").alias("_ts"),
                             J.member(F.col("_obj"), "common").alias("_common"))
     typed = members.select(*keep, "_obj", _event_ms(F.col("_ts")).alias("_ms"),
                            J.object_or_embedded(F.col("_common")).alias("_c"))
-    fields = typed.select(*keep, "_obj", "_ms", "_c",
-                          *[J.member(F.col("_c"), f).alias(f"_{f}") for f in DEVICE_FIELDS])
-    flat = fields.select(*keep, "_obj", "_c",
+    extracted = typed.select(*keep, "_obj", "_ms", "_c",
+                             *[J.member(F.col("_c"), f).alias(f"_{f}") for f in fields])
+    flat = extracted.select(*keep, "_obj", "_c",
                          F.when(F.col("_ms") <= F.lit(T.MAX_EPOCH_MS), F.col("_ms")).alias("ts"),
-                         *[J.scalar_text(F.col(f"_{f}")).alias(f) for f in DEVICE_FIELDS])
+                         *[J.scalar_text(F.col(f"_{f}")).alias(f) for f in fields])
     reason = (F.when(F.col("_obj").isNull(), "bad_json")
               .when(F.col("ts").isNull(), "bad_ts")
               .when(F.col("_c").isNull(), "missing_common")
               .when(F.coalesce(F.col("mid"), F.lit("")) == "", "missing_mid"))
     arrival_ms = T.epoch_ms(F.col("timestamp"))
     wall_ms = T.local_ms(F.col("ts"), tz) if tz else F.col("ts")
-    return computed_once(flat.select(*keep, "ts", reason.alias("reject_reason"), *DEVICE_FIELDS,
+    return computed_once(flat.select(*keep, "ts", reason.alias("reject_reason"), *fields,
                                      T.batch_of(arrival_ms, batch_interval_ms).alias("batch_id"),
                                      T.utc_date(arrival_ms).alias("proc_date"),
                                      T.utc_date(wall_ms).alias("dt"),
@@ -74,10 +79,14 @@ def decode_startups(records: DataFrame, tz: str | None = None,
 
 
 def valid_startups(records: DataFrame, tz: str | None = None, dedup: bool = True,
-                   extra: tuple[str, ...] = ()) -> DataFrame:
-    """Decoded start-up rows that pass validation, one per message when ``dedup``."""
-    rows = decode_startups(records, tz).where(F.col("reject_reason").isNull())
-    rows = rows.select("topic", *STARTUP_COLUMNS, *extra)
+                   extra: tuple[str, ...] = (), fields: tuple[str, ...] = DEVICE_FIELDS) -> DataFrame:
+    """Decoded start-up rows that pass validation, one per message when ``dedup``.
+
+    ``fields`` limits the device fields decoded (``mid`` always is).
+    """
+    rows = decode_startups(records, tz, fields=fields, with_value=False).where(
+        F.col("reject_reason").isNull())
+    rows = rows.select("topic", *[c for c in STARTUP_COLUMNS if c in rows.columns], *extra)
     if dedup:
         rows = distinct_messages(rows)
     return rows.drop("topic") if "topic" not in extra else rows
@@ -85,7 +94,7 @@ def valid_startups(records: DataFrame, tz: str | None = None, dedup: bool = True
 
 def rejected_startups(records: DataFrame, dedup: bool = True) -> DataFrame:
     """Messages failing validation with the first failing reason; value as given."""
-    rows = (decode_startups(records).where(F.col("reject_reason").isNotNull())
+    rows = (decode_startups(records, fields=()).where(F.col("reject_reason").isNotNull())
             .select("topic", "partition", "offset", "reject_reason", "value"))
     if dedup:
         rows = distinct_messages(rows)
@@ -94,7 +103,7 @@ def rejected_startups(records: DataFrame, dedup: bool = True) -> DataFrame:
 
 def reject_summary(records: DataFrame) -> DataFrame:
     """Rejected messages per processing date and reason."""
-    rows = (decode_startups(records).where(F.col("reject_reason").isNotNull())
+    rows = (decode_startups(records, fields=(), with_value=False).where(F.col("reject_reason").isNotNull())
             .select("topic", "partition", "offset", "proc_date", "reject_reason"))
     return (distinct_messages(rows).groupBy("proc_date", "reject_reason")
             .agg(F.count(F.lit(1)).alias("messages")))

@@ -30,6 +30,11 @@ def _valid(spark, tables_dir, **kw) -> DataFrame:
     return S.valid_startups(_log(spark, tables_dir), **kw)
 
 
+def _devices(spark, tables_dir, dedup=False) -> DataFrame:
+    """Valid rows with only the device id decoded, for counting devices."""
+    return S.valid_startups(_log(spark, tables_dir), dedup=dedup, fields=("mid",))
+
+
 def startup_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid start-up messages as flat daily-active rows."""
     return _valid(spark, tables_dir)
@@ -67,7 +72,7 @@ def dau_first_seen_zone(spark: SparkSession, tables_dir: str, tz: str = "Asia/Sh
 
 
 def dau_seen_set(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.seen_set(_valid(spark, tables_dir, dedup=False))
+    return A.seen_set(_devices(spark, tables_dir))
 
 
 def dau_new_in_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,7 +84,11 @@ def dau_dedup_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dau_daily_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.daily_active(_valid(spark, tables_dir, dedup=False))
+    return A.daily_active(_devices(spark, tables_dir))
+
+
+def _devices_with_time(spark, tables_dir) -> DataFrame:
+    return S.valid_startups(_log(spark, tables_dir), fields=("mid",), extra=("timestamp",))
 
 
 def _first_rows(spark, tables_dir):
@@ -103,7 +112,7 @@ def dau_hourly_new(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hourly_active_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.hourly_active(_valid(spark, tables_dir, dedup=False))
+    return A.hourly_active(_devices(spark, tables_dir))
 
 
 def version_adoption(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,47 +120,47 @@ def version_adoption(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_devices_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.top_devices(_valid(spark, tables_dir))
+    return A.top_devices(_devices(spark, tables_dir, dedup=True))
 
 
 def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.late_arrival_profile(_valid(spark, tables_dir, extra=("timestamp",)))
+    return A.late_arrival_profile(_devices_with_time(spark, tables_dir))
 
 
 def wau_rolling(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.rolling_active(_valid(spark, tables_dir, dedup=False), 7, "active_devices_7d")
+    return A.rolling_active(_devices(spark, tables_dir), 7, "active_devices_7d")
 
 
 def device_active_days(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.device_active_days(_valid(spark, tables_dir))
+    return A.device_active_days(_devices(spark, tables_dir, dedup=True))
 
 
 def device_longest_streak(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.longest_streak(_valid(spark, tables_dir, dedup=False))
+    return A.longest_streak(_devices(spark, tables_dir))
 
 
 def device_user_links(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.device_user_links(_valid(spark, tables_dir))
+    return A.device_user_links(_valid(spark, tables_dir, fields=("mid", "uid")))
 
 
 def dau_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.retention(_valid(spark, tables_dir, dedup=False))
+    return A.retention(_devices(spark, tables_dir))
 
 
 def device_user_components(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.device_clusters(_valid(spark, tables_dir, dedup=False))
+    return A.device_clusters(_valid(spark, tables_dir, dedup=False, fields=("mid", "uid")))
 
 
 def dau_approx_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx_daily_devices(_valid(spark, tables_dir, dedup=False))
+    return approx_daily_devices(_devices(spark, tables_dir))
 
 
 def mau_rolling_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx_rolling_devices(_valid(spark, tables_dir, dedup=False), 30, "approx_devices_30d")
+    return approx_rolling_devices(_devices(spark, tables_dir), 30, "approx_devices_30d")
 
 
 def heavy_devices_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return heavy_devices(_valid(spark, tables_dir))
+    return heavy_devices(_devices(spark, tables_dir, dedup=True))
 
 
 def province_daily_active(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -64,16 +64,20 @@ def dau_backfill_range(spark: SparkSession, tables_dir: str, start_dt: str = "20
     return read_partitioned(spark, path, rebuilt.schema)
 
 
+def _devices(spark, tables_dir, dedup=False):
+    return valid_startups(_log(spark, tables_dir), dedup=dedup, fields=("mid",))
+
+
 def dau_seen_union(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return D.seen_union(_existing(spark, tables_dir), _valid(spark, tables_dir))
+    return D.seen_union(_existing(spark, tables_dir), _devices(spark, tables_dir))
 
 
 def new_devices_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return D.new_devices_daily(_existing(spark, tables_dir), _valid(spark, tables_dir))
+    return D.new_devices_daily(_existing(spark, tables_dir), _devices(spark, tables_dir))
 
 
 def index_write_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return D.write_counts(_valid(spark, tables_dir, dedup=True))
+    return D.write_counts(_devices(spark, tables_dir, dedup=True))
 
 
 def index_date_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -63,10 +63,18 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
 
     An archive file may be a single split; ``tasks`` spreads each micro-batch
     over that many tasks before decoding (a live topic uses ``minPartitions``
-    of ``stream_kafka`` instead).
+    of ``stream_kafka`` instead).  When micro-batches take the whole archive
+    and it already plans at least ``tasks`` splits, the stream is left as it
+    is, so a large archive is decoded where it is read instead of being
+    shuffled first.
     """
     stream = stream_archive(spark, tables_dir, f"{name}.parquet", max_files_per_trigger)
-    return stream.repartition(tasks) if tasks else stream
+    if not tasks:
+        return stream
+    if max_files_per_trigger is None and \
+            read_table(spark, tables_dir, name).rdd.getNumPartitions() >= tasks:
+        return stream
+    return stream.repartition(tasks)
 
 
 def kafka_options(bootstrap_servers: str, topic: str, group_id: str | None = None,

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from records import at, records
 from tidemark.operators import activity as A
 from tidemark.operators import documents as D
+from tidemark.operators.offsets import offset_gaps
 from tidemark.operators.startup import decode_startups, rejected_startups, valid_startups
 from tidemark.sinks import index as I
 from tidemark.sinks.tap import tap
@@ -122,3 +123,20 @@ def test_routed_plus_rejected_is_every_envelope(spark, values, copies):
     routed = {(r[0], r[1]) for r in C.routed(log).select("partition", "offset").collect()}
     rejected = {(r[0], r[1]) for r in C.rejected(log).select("partition", "offset").collect()}
     assert not routed & rejected and len(routed | rejected) == len(values)
+
+
+def _brute_force_gaps(rows):
+    gaps = []
+    for key in {(t, p) for t, p, _ in rows}:
+        offsets = sorted({o for t, p, o in rows if (t, p) == key})
+        gaps += [(*key, a + 1, b) for a, b in zip(offsets, offsets[1:]) if b > a + 1]
+    return sorted(gaps)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=st.lists(st.tuples(st.sampled_from(["t1", "t2"]), st.integers(0, 2), st.integers(0, 40)),
+                     min_size=1, max_size=60))
+def test_offset_gaps_match_brute_force(spark, rows):
+    df = spark.createDataFrame(rows, "topic string, partition int, offset bigint")
+    got = sorted(tuple(r) for r in offset_gaps(df.repartition(3)).collect())
+    assert got == _brute_force_gaps(rows)

@@ -95,12 +95,17 @@ def offset_gaps(records: DataFrame) -> DataFrame:
     them, so its size follows the number of gaps, not the number of messages.
     """
     k = ["topic", "partition"]
-    present = records.select(*k, "offset").distinct()
-    votes = (present.select(*k, "offset", F.lit(1).alias("here"), F.lit(0).alias("prev"), F.lit(0).alias("next"))
-             .unionByName(present.select(*k, (F.col("offset") + 1).alias("offset"), F.lit(0).alias("here"),
-                                         F.lit(1).alias("prev"), F.lit(0).alias("next")))
-             .unionByName(present.select(*k, (F.col("offset") - 1).alias("offset"), F.lit(0).alias("here"),
-                                         F.lit(0).alias("prev"), F.lit(1).alias("next"))))
+    o = F.col("offset")
+
+    def vote(offset, here, prev, nxt):
+        return F.struct(offset.alias("offset"), F.lit(here).alias("here"), F.lit(prev).alias("prev"),
+                        F.lit(nxt).alias("next"))
+
+    # One generator emits all three votes of a row, and the aggregation is
+    # combined map-side, so repeated archive rows and neighbouring votes
+    # collapse before the one shuffle.
+    votes = records.select(*k, F.inline(F.array(vote(o, 1, 0, 0), vote(o + 1, 0, 1, 0),
+                                                vote(o - 1, 0, 0, 1))))
     flags = votes.groupBy(*k, "offset").agg(F.max("here").alias("here"), F.max("prev").alias("prev"),
                                             F.max("next").alias("next")).where(F.col("here") == 1)
     edges = flags.where((F.col("prev") == 0) | (F.col("next") == 0)).select(

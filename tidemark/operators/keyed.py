@@ -40,6 +40,20 @@ def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     return _pick(df, keys, order, True, columns)
 
 
-def distinct_messages(df: DataFrame, keys: Sequence[str] = ("topic", "partition", "offset")) -> DataFrame:
-    """Collapse repeated archive rows of one message; copies are identical."""
-    return df.dropDuplicates(list(keys))
+MESSAGE_KEY = ("topic", "partition", "offset")
+
+
+def distinct_messages(df: DataFrame) -> DataFrame:
+    """Collapse repeated archive rows of one message.
+
+    ``df`` holds the message key and columns derived from the record only.
+    A (topic, partition, offset) names one broker record, so its archived
+    copies agree in every such column, and a distinct over whole rows keeps
+    exactly one row per message.  That is a hash aggregation with no buffer,
+    combined map-side; dropping duplicates by key instead keeps the first of
+    every other column, which Spark aggregates by sorting.
+    """
+    missing = [k for k in MESSAGE_KEY if k not in df.columns]
+    if missing:
+        raise ValueError(f"message key columns missing: {missing}")
+    return df.distinct()

@@ -79,14 +79,19 @@ def decode_startups(records: DataFrame, tz: str | None = None,
 
 
 def valid_startups(records: DataFrame, tz: str | None = None, dedup: bool = True,
-                   extra: tuple[str, ...] = (), fields: tuple[str, ...] = DEVICE_FIELDS) -> DataFrame:
+                   extra: tuple[str, ...] = (), fields: tuple[str, ...] = DEVICE_FIELDS,
+                   columns: tuple[str, ...] | None = None) -> DataFrame:
     """Decoded start-up rows that pass validation, one per message when ``dedup``.
 
     ``fields`` limits the device fields decoded (``mid`` always is).
+    ``columns`` keeps only these columns besides ``partition`` and ``offset``;
+    the dedup compares whole rows, so keeping only what a query reads keeps
+    its shuffle narrow.
     """
     rows = decode_startups(records, tz, fields=fields, with_value=False).where(
         F.col("reject_reason").isNull())
-    rows = rows.select("topic", *[c for c in STARTUP_COLUMNS if c in rows.columns], *extra)
+    wanted = STARTUP_COLUMNS if columns is None else ["partition", "offset", *columns]
+    rows = rows.select("topic", *[c for c in wanted if c in rows.columns], *extra)
     if dedup:
         rows = distinct_messages(rows)
     return rows.drop("topic") if "topic" not in extra else rows

@@ -30,9 +30,9 @@ def _valid(spark, tables_dir, **kw) -> DataFrame:
     return S.valid_startups(_log(spark, tables_dir), **kw)
 
 
-def _devices(spark, tables_dir, dedup=False) -> DataFrame:
+def _devices(spark, tables_dir, dedup=False, columns=None) -> DataFrame:
     """Valid rows with only the device id decoded, for counting devices."""
-    return S.valid_startups(_log(spark, tables_dir), dedup=dedup, fields=("mid",))
+    return S.valid_startups(_log(spark, tables_dir), dedup=dedup, fields=("mid",), columns=columns)
 
 
 def startup_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ def dau_new_in_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dau_dedup_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.dedup_counts(_valid(spark, tables_dir))
+    return A.dedup_counts(_devices(spark, tables_dir, dedup=True, columns=("batch_id", "dt", "mid")))
 
 
 def dau_daily_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,7 +88,8 @@ def dau_daily_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _devices_with_time(spark, tables_dir) -> DataFrame:
-    return S.valid_startups(_log(spark, tables_dir), fields=("mid",), extra=("timestamp",))
+    return S.valid_startups(_log(spark, tables_dir), fields=("mid",), columns=("proc_date", "ts"),
+                            extra=("timestamp",))
 
 
 def _first_rows(spark, tables_dir):
@@ -120,7 +121,7 @@ def version_adoption(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_devices_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.top_devices(_devices(spark, tables_dir, dedup=True))
+    return A.top_devices(_devices(spark, tables_dir, dedup=True, columns=("dt", "mid")))
 
 
 def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,7 +133,7 @@ def wau_rolling(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def device_active_days(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.device_active_days(_devices(spark, tables_dir, dedup=True))
+    return A.device_active_days(_devices(spark, tables_dir, dedup=True, columns=("dt", "mid")))
 
 
 def device_longest_streak(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -140,7 +141,7 @@ def device_longest_streak(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def device_user_links(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.device_user_links(_valid(spark, tables_dir, fields=("mid", "uid")))
+    return A.device_user_links(_valid(spark, tables_dir, fields=("mid", "uid"), columns=("mid", "uid", "ts")))
 
 
 def dau_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,7 +161,7 @@ def mau_rolling_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def heavy_devices_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return heavy_devices(_devices(spark, tables_dir, dedup=True))
+    return heavy_devices(_devices(spark, tables_dir, dedup=True, columns=("mid",)))
 
 
 def province_daily_active(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -64,8 +64,8 @@ def dau_backfill_range(spark: SparkSession, tables_dir: str, start_dt: str = "20
     return read_partitioned(spark, path, rebuilt.schema)
 
 
-def _devices(spark, tables_dir, dedup=False):
-    return valid_startups(_log(spark, tables_dir), dedup=dedup, fields=("mid",))
+def _devices(spark, tables_dir, dedup=False, columns=None):
+    return valid_startups(_log(spark, tables_dir), dedup=dedup, fields=("mid",), columns=columns)
 
 
 def dau_seen_union(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def new_devices_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def index_write_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return D.write_counts(_devices(spark, tables_dir, dedup=True))
+    return D.write_counts(_devices(spark, tables_dir, dedup=True, columns=("batch_id", "proc_date")))
 
 
 def index_date_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:

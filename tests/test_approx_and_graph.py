@@ -98,3 +98,14 @@ def test_components_of_a_long_chain(spark):
     got = dict(components(edges).collect())
     assert all(got[f"n{i:04d}"] == "n0000" for i in range(n + 1))
     assert got["x1"] == "x1" and got["x2"] == "x1"
+
+
+def test_clusters_keep_whole_long_device_ids(spark):
+    from pyspark.sql import functions as F
+
+    from tidemark.operators.activity import device_clusters
+    long_mid = "d" * ((1 << 20) + 5)
+    valid = spark.createDataFrame([(long_mid, "u1"), ("m2", "u1"), ("m3", None)], "mid string, uid string")
+    got = {r["n"]: (r["c"], r["component_devices"]) for r in device_clusters(valid).select(
+        F.length("mid").alias("n"), F.length("component").alias("c"), "component_devices").collect()}
+    assert got == {len(long_mid): (len(long_mid), 2), 2: (len(long_mid), 2)}

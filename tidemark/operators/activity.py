@@ -196,8 +196,8 @@ def device_clusters(valid: DataFrame) -> DataFrame:
         F.concat(F.lit("0"), F.col("mid")).alias("a"), F.concat(F.lit("1"), F.col("uid")).alias("b")
     ).distinct()
     solved = components(links).where(F.col("node").startswith("0"))
-    labelled = solved.select(F.substring("node", 2, 1 << 20).alias("mid"),
-                             F.substring("root", 2, 1 << 20).alias("component"))
+    labelled = solved.select(F.substr(F.col("node"), F.lit(2)).alias("mid"),
+                             F.substr(F.col("root"), F.lit(2)).alias("component"))
     sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("component_devices"))
     return labelled.join(sizes, "component").select("mid", "component", "component_devices")
 

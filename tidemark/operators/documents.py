@@ -55,7 +55,7 @@ def merge(existing: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def index_date(prefix: str = INDEX_PREFIX):
-    return F.substring(F.col("index_name"), len(prefix) + 1, 1 << 20)
+    return F.substr(F.col("index_name"), F.lit(len(prefix) + 1))
 
 
 def backfill(existing: DataFrame, first_rows: DataFrame, start_dt: str, end_dt: str,

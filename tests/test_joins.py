@@ -1,0 +1,33 @@
+"""Broadcasts happen only for dimensions proven small in rows and bytes."""
+
+import contextlib
+import io
+
+import pytest
+
+from tidemark.operators.joins import broadcast_if_bounded
+
+
+def _plan(df) -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
+
+
+@pytest.mark.parametrize("rows,width,max_rows,max_bytes,broadcast", [
+    (10, 5, 100, 1 << 20, True),
+    (101, 5, 100, 1 << 20, False),
+    (10, 500, 100, 1000, False),
+    (0, 5, 100, 1000, True),
+])
+def test_broadcast_only_within_bounds(spark, rows, width, max_rows, max_bytes, broadcast):
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        dim = spark.createDataFrame([(i, "x" * width) for i in range(rows)], "id long, name string")
+        facts = spark.range(1000).withColumnRenamed("id", "fid")
+        joined = facts.join(broadcast_if_bounded(dim, max_rows, max_bytes), facts["fid"] == dim["id"], "left")
+        assert ("BroadcastHashJoin" in _plan(joined)) == broadcast
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)

@@ -6,15 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DIMENSION_ROW_LIMIT = 100_000
+DIMENSION_BYTE_LIMIT = 64 << 20
 
 
-def broadcast_if_bounded(dim: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> DataFrame:
-    """Mark ``dim`` for broadcast only after proving it has at most ``max_rows`` rows.
+def broadcast_if_bounded(dim: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT,
+                         max_bytes: int = DIMENSION_BYTE_LIMIT) -> DataFrame:
+    """Mark ``dim`` for broadcast only after proving it small in rows and bytes.
 
-    The check reads at most ``max_rows + 1`` rows; a larger table is left to
-    the planner (sort-merge join, or a runtime broadcast chosen by adaptive
-    execution from measured sizes).
+    The check reads at most ``max_rows + 1`` rows and measures each as the
+    length of its JSON text; a table with more rows, or wider rows than
+    ``max_bytes`` in total, is left to the planner (sort-merge join, or a
+    runtime broadcast chosen by adaptive execution from measured sizes).
     """
-    if dim.limit(max_rows + 1).count() <= max_rows:
+    size = F.octet_length(F.to_json(F.struct(*[F.col(c) for c in dim.columns])))
+    rows, total = dim.limit(max_rows + 1).agg(
+        F.count(F.lit(1)), F.coalesce(F.sum(size), F.lit(0))).first()
+    if rows <= max_rows and total <= max_bytes:
         return F.broadcast(dim)
     return dim

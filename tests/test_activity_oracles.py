@@ -32,6 +32,8 @@ CASES = [
     (jobs.device_user_links, sql.DEVICE_USER_LINKS_SQL),
     (jobs.dau_retention, sql.RETENTION_SQL),
     (jobs.province_daily_active, sql.DAILY_DEVICES_BY_PROVINCE_SQL),
+    (jobs.dau_mau_stickiness, sql.ACTIVE_30D_SHARE_SQL),
+    (jobs.new_vs_returning_daily, sql.NEW_AND_RETURNING_SQL),
 ]
 
 

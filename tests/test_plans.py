@@ -13,6 +13,7 @@ SINGLE_PASS = [
     activity_jobs.dau_daily_count, activity_jobs.dau_daily_by_channel, activity_jobs.version_adoption,
     activity_jobs.top_devices_daily, activity_jobs.wau_rolling, activity_jobs.device_longest_streak,
     activity_jobs.dau_retention, activity_jobs.mau_rolling_approx, activity_jobs.heavy_devices_approx,
+    activity_jobs.dau_mau_stickiness, activity_jobs.new_vs_returning_daily,
     index_jobs.new_devices_daily, index_jobs.dau_index_merge, index_jobs.dau_seen_union,
     cdc_jobs.cdc_topic_counts, cdc_jobs.cdc_table_type_counts,
 ]

@@ -128,19 +128,69 @@ def rolling_active(valid: DataFrame, days: int, name: str) -> DataFrame:
     per calendar day, so neither grows with the number of start-ups; the log
     is read once.
     """
-    pairs = valid.select("mid", F.unix_date(F.to_date("dt")).alias("d")).distinct()
+    return rolling_from_pairs(active_pairs(valid), days, name)
+
+
+def active_pairs(valid: DataFrame) -> DataFrame:
+    """Distinct (mid, d) pairs, d the event date as days since 1970-01-01."""
+    return valid.select("mid", F.unix_date(F.to_date("dt")).alias("d")).distinct()
+
+
+def rolling_from_pairs(pairs: DataFrame, days: int, name: str) -> DataFrame:
+    """``rolling_active`` over distinct (mid, d) pairs."""
+    return _window_counts(pairs, days).select("dt", F.col("active_window").alias(name))
+
+
+def _window_counts(pairs: DataFrame, days: int) -> DataFrame:
+    """Per present day: devices active that day and in the ``days`` days ending then.
+
+    Every pair puts a +1 mark on its own day, so the marks per day also
+    count that day's active devices.
+    """
     nxt = F.lead("d").over(Window.partitionBy("mid").orderBy("d"))
     spans = pairs.select("d", F.least(F.col("d") + days, F.coalesce(nxt, F.col("d") + days)).alias("e"))
     end = F.col("e")
     marks = spans.select(F.explode(F.array(
         F.struct(F.col("d").alias("day"), F.lit(1).alias("delta"), F.lit(1).alias("present")),
         F.struct(end.alias("day"), F.lit(-1).alias("delta"), F.lit(0).alias("present")))).alias("m"))
-    per_day = marks.groupBy("m.day").agg(F.sum("m.delta").alias("delta"), F.max("m.present").alias("present"))
+    per_day = marks.groupBy("m.day").agg(F.sum("m.delta").alias("delta"), F.sum("m.present").alias("present"))
     running = per_day.select("day", "present", F.sum("delta").over(
         Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)).alias("active"))
-    return (running.where(F.col("present") == 1)
+    return (running.where(F.col("present") > 0)
             .select(F.date_from_unix_date("day").cast("string").alias("dt"),
-                    F.col("active").cast("bigint").alias(name)))
+                    F.col("present").cast("bigint").alias("active_day"),
+                    F.col("active").cast("bigint").alias("active_window")))
+
+
+def stickiness(valid: DataFrame, days: int = 30) -> DataFrame:
+    """Daily active devices over distinct devices of the ``days`` days ending that day.
+
+    Both counts come out of one running sum over the distinct (device, day)
+    pairs, so the log is decoded and shuffled once and nothing is joined.
+    """
+    counts = _window_counts(active_pairs(valid), days)
+    return counts.select("dt", F.col("active_day").alias("active_devices"),
+                         F.col("active_window").alias(f"active_devices_{days}d"),
+                         (F.col("active_day") / F.col("active_window")).cast("double").alias("stickiness"))
+
+
+def new_vs_returning(valid: DataFrame) -> DataFrame:
+    """Active devices per day split into first-time devices and returning ones.
+
+    A device is new on the first event date it has in the log.  The window
+    over a device's distinct active days holds one row per day, however many
+    start-ups the device sends.
+    """
+    pairs = active_pairs(valid)
+    first = F.min("d").over(Window.partitionBy("mid"))
+    flagged = pairs.select("d", (F.col("d") == first).alias("is_new"))
+    return (flagged.groupBy("d")
+            .agg(F.count(F.lit(1)).alias("active_devices"),
+                 F.count(F.when(F.col("is_new"), 1)).alias("new_devices"))
+            .select(F.date_from_unix_date("d").cast("string").alias("dt"),
+                    F.col("active_devices").cast("bigint").alias("active_devices"),
+                    F.col("new_devices").cast("bigint").alias("new_devices"),
+                    (F.col("active_devices") - F.col("new_devices")).cast("bigint").alias("returning_devices")))
 
 
 def device_active_days(valid: DataFrame) -> DataFrame:

@@ -132,6 +132,16 @@ def wau_rolling(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.rolling_active(_devices(spark, tables_dir), 7, "active_devices_7d")
 
 
+def dau_mau_stickiness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily actives as a share of the 30-day actives ending that day: how habitual use is."""
+    return A.stickiness(_devices(spark, tables_dir), 30)
+
+
+def new_vs_returning_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each day's active devices split into first-time and returning devices."""
+    return A.new_vs_returning(_devices(spark, tables_dir))
+
+
 def device_active_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.device_active_days(_devices(spark, tables_dir, dedup=True, columns=("dt", "mid")))
 

@@ -161,6 +161,23 @@ JOIN (SELECT DISTINCT dt, mid FROM valid) p
 GROUP BY d.dt
 """
 
+ACTIVE_30D_SHARE_SQL = _W + """
+SELECT d.dt, d.active_devices, count(DISTINCT p.mid) AS active_devices_30d,
+  d.active_devices / count(DISTINCT p.mid) AS stickiness
+FROM (SELECT dt, count(DISTINCT mid) AS active_devices FROM valid GROUP BY dt) d
+JOIN (SELECT DISTINCT dt, mid FROM valid) p
+  ON CAST(p.dt AS DATE) BETWEEN CAST(d.dt AS DATE) - 29 AND CAST(d.dt AS DATE)
+GROUP BY d.dt, d.active_devices
+"""
+
+NEW_AND_RETURNING_SQL = _W + """
+SELECT v.dt, count(DISTINCT v.mid) AS active_devices,
+  count(DISTINCT v.mid) FILTER (WHERE CAST(v.dt AS DATE) = f.first_day) AS new_devices,
+  count(DISTINCT v.mid) FILTER (WHERE CAST(v.dt AS DATE) > f.first_day) AS returning_devices
+FROM valid v JOIN (SELECT mid, min(CAST(dt AS DATE)) AS first_day FROM valid GROUP BY mid) f USING (mid)
+GROUP BY v.dt
+"""
+
 DEVICE_ACTIVE_DAYS_SQL = _W + """
 SELECT mid, count(DISTINCT dt) AS active_days, min(dt) AS first_dt, max(dt) AS last_dt,
   count(*) AS starts

@@ -1,5 +1,6 @@
 """Streaming jobs: stream equals batch, restarts, replays and watermarks."""
 
+import datetime
 import os
 import tempfile
 
@@ -207,3 +208,51 @@ def test_daily_count_state_survives_a_restart(spark, odd_startups):
     after = dict(job.counts(spark).collect())
     assert after == dict(A.daily_active(valid_startups(log)).collect())
     assert all(after[dt] >= n for dt, n in before.items())
+
+
+# Batches of (device, event time); None stands for a message that fails validation.
+RESTART_BATCHES = [
+    [("a", "2024-01-03T00:00:00")],
+    [None],
+    [("b", "2024-01-01T12:00:00"), ("c", "2024-01-05T00:00:00")],
+    [("d", "2024-01-03T12:00:00"), ("e", "2024-01-04T06:00:00")],
+]
+
+
+def _brute_force_late(batches, delay_ms=86_400_000):
+    """Rows per event date behind the largest event time of earlier batches minus the delay."""
+    late, seen = {}, []
+    for rows in batches:
+        times = [int(at(when).timestamp() * 1000) for _, when in filter(None, rows)]
+        for ms in times:
+            if seen and ms < max(seen) - delay_ms:
+                day = str(at(_iso_utc(ms)).date())
+                late[day] = late.get(day, 0) + 1
+        seen += times
+    return late
+
+
+def _iso_utc(ms):
+    return datetime.datetime.fromtimestamp(ms / 1000, datetime.timezone.utc).replace(tzinfo=None).isoformat()
+
+
+def test_late_drop_keeps_its_clock_across_a_restart_and_empty_batches(spark):
+    root = _scratch()
+    offset = 0
+    staged = []
+    for rows in RESTART_BATCHES:
+        batch = []
+        for row in rows:
+            value = "{bad" if row is None else _start(*row)
+            batch.append((0, offset, at("2024-01-06T00:00:00"), value))
+            offset += 1
+        staged.append(batch)
+    stage_batches(f"{root}/in", staged[:2])
+    LateDropJob(f"{root}/out").run(stream_archive(spark, f"{root}/in", max_files_per_trigger=1))
+    stage_batches(f"{root}/in2", staged[2:], first_mtime=1_800_000_000)
+    for name in sorted(os.listdir(f"{root}/in2")):
+        os.link(f"{root}/in2/{name}", f"{root}/in/later-{name}")
+    job = LateDropJob(f"{root}/out")
+    job.run(stream_archive(spark, f"{root}/in", max_files_per_trigger=1))
+    got = {r["dt"]: r["late_rows"] for r in job.drops(spark).collect()}
+    assert got == _brute_force_late(RESTART_BATCHES) == {"2024-01-01": 1, "2024-01-03": 1}

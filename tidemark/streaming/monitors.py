@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.utils import AnalysisException
 
 from tidemark.functions import timefmt as T
 from tidemark.operators import documents as D
@@ -109,7 +110,8 @@ class WatermarkDedupJob:
                              lambda: spark.createDataFrame([], I.INDEX_SCHEMA).select(*DOC_COLUMNS))
 
 
-CLOCK_SCHEMA = StructType([StructField("max_event_ms", LongType()), StructField("batch_id", LongType())])
+CLOCK_VALUE_SCHEMA = StructType([StructField("max_event_ms", LongType())])
+CLOCK_SCHEMA = StructType([*CLOCK_VALUE_SCHEMA.fields, StructField("batch_id", LongType())])
 DROP_SCHEMA = StructType([StructField("dt", StringType()), StructField("late_rows", LongType()),
                           StructField("batch_id", LongType())])
 
@@ -118,8 +120,10 @@ class LateDropJob:
     """Rows an event-time watermark of ``delay_ms`` would drop, per event date.
 
     The watermark of batch N is the largest event time of batches before N
-    minus the delay, as in Spark's stateful operators.  Each batch stores its
-    largest event time (one row) and its late rows per date.
+    minus the delay, as in Spark's stateful operators.  Each batch stores the
+    running largest event time (one row, null before any valid row) and its
+    late rows per date, so a batch reads one row of the clock, the previous
+    batch's, however long the stream has run.
     """
 
     def __init__(self, root: str, delay_ms: int = T.MS_PER_DAY):
@@ -129,20 +133,31 @@ class LateDropJob:
         self.drops_path = f"{self.root}/drops"
         self.checkpoint = f"{self.root}/checkpoint"
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        valid = decode_startups(spread(spark, batch)).where(F.col("reject_reason").isNull()).select("dt", "ts").persist()
+    def _clock_before(self, spark: SparkSession, batch_id: int):
+        """Largest event time of the batches before ``batch_id``, or None."""
+        if batch_id == 0:
+            return None
         try:
+            previous = spark.read.schema(CLOCK_VALUE_SCHEMA).parquet(f"{self.clock_path}/batch_id={batch_id - 1}")
+            return previous.agg(F.max("max_event_ms")).first()[0]
+        except AnalysisException:
             clock = read_or_empty(lambda: read_partitioned(spark, self.clock_path, CLOCK_SCHEMA),
                                   lambda: spark.createDataFrame([], CLOCK_SCHEMA))
-            seen = clock.where(F.col("batch_id") < batch_id).agg(F.max("max_event_ms")).first()[0]
+            return clock.where(F.col("batch_id") < batch_id).agg(F.max("max_event_ms")).first()[0]
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        valid = decode_startups(spread(spark, batch), fields=("mid",), with_value=False).where(
+            F.col("reject_reason").isNull()).select("dt", "ts").persist()
+        try:
+            seen = self._clock_before(spark, batch_id)
             tag = F.lit(batch_id).cast("bigint").alias("batch_id")
             if seen is not None:
                 late = valid.where(F.col("ts") < F.lit(seen - self.delay_ms))
                 write_partitions(late.groupBy("dt").agg(F.count(F.lit(1)).alias("late_rows")).select("*", tag),
                                  self.drops_path, ["batch_id"])
-            write_partitions(valid.agg(F.max("ts").alias("max_event_ms")).where(
-                F.col("max_event_ms").isNotNull()).select("*", tag), self.clock_path, ["batch_id"])
+            running = F.greatest(F.max("ts"), F.lit(seen).cast("bigint")).alias("max_event_ms")
+            write_partitions(valid.agg(running).select("*", tag), self.clock_path, ["batch_id"])
         finally:
             valid.unpersist()
 

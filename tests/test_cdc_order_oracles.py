@@ -15,6 +15,7 @@ CASES = [
     (cdc_jobs.cdc_topic_counts, sql.ROUTED_PER_TOPIC_AND_DAY_SQL, []),
     (cdc_jobs.cdc_table_type_counts, sql.CHANGES_PER_TABLE_TYPE_DAY_SQL, []),
     (cdc_jobs.cdc_current_state, sql.CURRENT_ROW_IMAGES_SQL, ["value"]),
+    (cdc_jobs.cdc_hot_rows, sql.MOST_CHANGED_ROWS_SQL, []),
     (order_jobs.order_decode, sql.DECODED_ORDERS_SQL, []),
     (order_jobs.order_first_flag, sql.FIRST_ORDER_FLAGS_SQL, []),
     (order_jobs.order_province_enrich, sql.ORDER_PROVINCES_SQL, []),

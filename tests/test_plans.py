@@ -15,7 +15,7 @@ SINGLE_PASS = [
     activity_jobs.dau_retention, activity_jobs.mau_rolling_approx, activity_jobs.heavy_devices_approx,
     activity_jobs.dau_mau_stickiness, activity_jobs.new_vs_returning_daily,
     index_jobs.new_devices_daily, index_jobs.dau_index_merge, index_jobs.dau_seen_union,
-    cdc_jobs.cdc_topic_counts, cdc_jobs.cdc_table_type_counts,
+    cdc_jobs.cdc_topic_counts, cdc_jobs.cdc_table_type_counts, cdc_jobs.cdc_hot_rows,
 ]
 
 # Order jobs decode the envelope, then the order fields inside it: two fences in a row.

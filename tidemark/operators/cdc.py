@@ -13,7 +13,7 @@ Rejects, first failing reason: ``bad_json`` (not a JSON object) and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.config import BATCH_INTERVAL_MS, TOPIC_PREFIX
@@ -115,6 +115,24 @@ def keyed_changes(records: DataFrame) -> DataFrame:
                        J.json_text(F.col("data")).alias("value")).where(F.col("id").isNotNull())
 
 
+def hot_rows(records: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` source rows with the most changes per target topic; ties by id.
+
+    Counts per (topic, id) are a partial aggregation, so a row updated very
+    often reaches the shuffle as one count per map task, and the ranking keeps
+    at most ``k`` rows per topic from each task before its own shuffle.
+    """
+    rid = J.integer_or_digits(J.member(F.col("data"), "id"))
+    rows = distinct_messages(_valid(records).where(J.is_object(F.col("data")))
+                             .select("topic", "partition", "offset", F.col("target_topic").alias("route"),
+                                     rid.alias("id")))
+    counts = (rows.where(F.col("id").isNotNull()).groupBy("route", "id")
+              .agg(F.count(F.lit(1)).alias("changes")))
+    w = Window.partitionBy("route").orderBy(F.col("changes").desc(), F.col("id").asc())
+    return (counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+            .select(F.col("route").alias("topic"), F.col("rank").cast("int").alias("rank"), "id", "changes"))
+
+
 def current_state(records: DataFrame) -> DataFrame:
     """Latest image of each source row per topic; a final delete removes the row.
 

@@ -60,3 +60,8 @@ def cdc_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 def change_capture_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How long changes take from commit to the change topic, per topic and day."""
     return C.capture_lag(change_log(spark, tables_dir))
+
+
+def cdc_hot_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most frequently changed source rows of each table: the hot keys downstream jobs see."""
+    return C.hot_rows(change_log(spark, tables_dir))

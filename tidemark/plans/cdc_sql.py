@@ -70,6 +70,14 @@ SELECT tbl AS source_table, change_type,
 FROM routed GROUP BY ALL
 """
 
+MOST_CHANGED_ROWS_SQL = _W + """
+SELECT topic, rank, id, changes FROM (
+  SELECT topic, id, count(*) AS changes,
+    CAST(row_number() OVER (PARTITION BY topic ORDER BY count(*) DESC, id) AS INTEGER) AS rank
+  FROM keyed WHERE id IS NOT NULL GROUP BY topic, id
+) WHERE rank <= 10
+"""
+
 CURRENT_ROW_IMAGES_SQL = _W + """
 SELECT topic, id, CAST(data AS VARCHAR) AS value FROM current_state
 WHERE change_type IS DISTINCT FROM 'delete'

@@ -133,22 +133,26 @@ def without_repeated_passages(documents: DataFrame, window: int = 35, id_column:
     """
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
+    # Listing the stretches anew is cheaper than storing them all: most anchors occur once and end here.
     stretches = texts.mapInArrow(lambda b: _list_stretches(b, window, ["id", "start", "end", "anchor", "path"]),
-                                 f"id {kind}, start int, end int, anchor long, path long").checkpoint()
+                                 f"id {kind}, start int, end int, anchor long, path long")
+    anchors = stretches.groupBy("anchor").agg(F.count(F.lit(1)).alias("places")).where("places > 1")
+    stretches = stretches.join(anchors, "anchor").select("id", "start", "end", "anchor", "path").checkpoint()
     paths = stretches.groupBy("anchor", "path").agg(F.count(F.lit(1)).alias("copies"), F.min("id").alias("example"))
-    anchors = paths.groupBy("anchor").agg(F.sum("copies").alias("places"), F.count(F.lit(1)).alias("paths")).where("places > 1")
-    repeated = stretches.join(paths.join(anchors, "anchor"), ["anchor", "path"])
+    branches = paths.groupBy("anchor").agg(F.count(F.lit(1)).alias("paths"))
+    repeated = stretches.join(paths.join(branches, "anchor"), ["anchor", "path"])
 
     # Where an anchor has several paths, their windows are compared; of equal paths one document's stand for all.
     place = F.struct("start", "end")
     whole = F.col("copies") > 1
     open_ = (F.col("paths") > 1) & (~whole | F.col("id").eqNullSafe(F.col("example")))
     known = repeated.groupBy("id").agg(F.collect_list(F.when(whole, place)).alias("whole"),
-                                       F.collect_list(F.when(open_, place)).alias("open")).checkpoint()
+                                       F.collect_list(F.when(open_, place)).alias("open"))
     same = lambda a, b: a["id"].eqNullSafe(b["id"])
+    # The texts are needed twice below; both joins read the same shuffle of them.
     opened = known.where(F.size("open") > 0).select("id", "open")
     windows = (texts.join(opened, same(texts, opened)).select(texts["id"], "text", "open")
-               .mapInArrow(lambda b: _list_windows(b, window, ["id", "start", "one", "two"]), f"id {kind}, start int, one long, two long").checkpoint())
+               .mapInArrow(lambda b: _list_windows(b, window, ["id", "start", "one", "two"]), f"id {kind}, start int, one long, two long"))
     twice = windows.groupBy("one", "two").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
     single = windows.join(twice, ["one", "two"]).groupBy("id").agg(
         F.collect_list(F.struct("start", (F.col("start") + 1).alias("end"))).alias("single"))

@@ -8,8 +8,7 @@ gives n - 1 candidate pairs, a star around one of them.  Pairs are confirmed by
 comparing the shingle sets of the whole texts.
 
 A star can miss a link between two of its outer documents.  Buckets that still
-hold several groups are therefore tried again around other centres, until no
-new pair comes up.  Documents with equal sets are one class from the start, so
+hold several groups are therefore tried again around several other centres.  Documents with equal sets are one class from the start, so
 thousands of copies cost no pairs.
 """
 
@@ -22,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.config import run_dir
 from tidemark.llm.words import NOT_SPACE, chunks, mix, runs_of, split_words
 from tidemark.operators.graph import components
 
@@ -107,7 +107,7 @@ def _confirm(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iter
         yield batch.select([0, 1]).filter(pa.array(keep))
 
 
-def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, percent: int = 85, most_rounds: int = 6,
+def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, percent: int = 85, centres: tuple[int, ...] = (1, 4, 4),
                           id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(id, n_shingles, component_id) for every row.
 
@@ -117,40 +117,64 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, percent:
     a group's smallest id.  A null text and one without words have an empty
     set and stand alone.  Rows with equal texts are always in one group; a
     null id joins the group of its text but never names it unless it is alone.
+    ``centres`` is the number of stars per bucket in each round.
     """
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    kind = texts.schema["id"].dataType.simpleString()
-    names = ["id", "n_shingles", "class", "bands"]
-    rows = texts.mapInArrow(lambda b: _describe(b, shingle_words, names), f"id {kind}, n_shingles long, class long, bands array<long>").checkpoint()
+    kind, folder = texts.schema["id"].dataType.simpleString(), run_dir(documents.sparkSession, "near-duplicates")
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        """Written and read again: the plan starts anew, and Spark knows the table's size when it joins it."""
+        rows.write.parquet(f"{folder}/{name}")
+        return documents.sparkSession.read.parquet(f"{folder}/{name}")
 
-    classes = rows.where(F.col("class").isNotNull()).groupBy("class", "n_shingles").agg(F.min("id").alias("first"))
-    named = rows.where(F.col("class").isNotNull()).join(classes, ["class", "n_shingles"]).where(F.col("id") == F.col("first"))
-    places = named.dropDuplicates(["id", "class"]).select("id", F.posexplode("bands").alias("band", "bucket"))
+    names = ["id", "n_shingles", "class", "bands"]
+    rows = stored(texts.mapInArrow(lambda b: _describe(b, shingle_words, names), f"id {kind}, n_shingles long, class long, bands array<long>"), "sets")
+    filled = rows.where(F.col("class").isNotNull())
+    classes = filled.groupBy("class", "n_shingles").agg(F.min("id").alias("first"))
+    firsts = filled.join(classes, ["class", "n_shingles"]).where(F.col("id") == F.col("first")).dropDuplicates(["id", "class"])
+    places = firsts.select("id", F.posexplode("bands").alias("band", "bucket"))
     crowded = places.groupBy("band", "bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    places = places.join(crowded, ["band", "bucket"]).checkpoint()
-
-    links = groups = tried = None
-    for turn in range(most_rounds):
-        grouped = places.withColumn("root", F.col("id")) if groups is None else (
-            places.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id")).where("n > 2"))
-        order = F.struct((F.lit(0) if turn == 0 else F.xxhash64("id", "band", F.lit(turn))).alias("order"), F.col("id").alias("id"), F.col("root").alias("root"))
-        centres = grouped.groupBy("band", "bucket").agg(F.min(order).alias("centre"), F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-        pairs = (grouped.join(centres, ["band", "bucket"]).where(F.col("root") != F.col("centre.root"))
-                 .select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")).distinct())
-        pairs = (pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti")).checkpoint()
+    places = stored(places.join(crowded, ["band", "bucket"]), "places")
+
+    links = tried = groups = None
+    for turn, stars in enumerate(centres):
+        pairs = _star_pairs(places, groups, stars)
+        pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), f"pairs-{turn}")
         if pairs.isEmpty():
             break
         tried = pairs if tried is None else tried.unionByName(pairs)
         left, right = (texts.select(F.col("id").alias(side), F.col("text").alias(f"text_{side}")) for side in "ab")
-        found = (pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
-                 .mapInArrow(lambda b: _confirm(b, shingle_words, percent), f"a {kind}, b {kind}").checkpoint())
+        found = stored(pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
+                       .mapInArrow(lambda b: _confirm(b, shingle_words, percent), f"a {kind}, b {kind}"), f"links-{turn}")
         if turn and found.isEmpty():
             break
         links = found if links is None else links.unionByName(found)
-        groups = components(links)
+        groups = stored(components(links), f"groups-{turn}")
 
-    merged = classes if groups is None else classes.join(groups, classes["first"] == groups["node"], "left")
-    root = F.col("first") if groups is None else F.coalesce("root", "first")
-    merged = merged.select("class", "n_shingles", root.alias("component"))
+    merged = classes.select("class", "n_shingles", F.col("first").alias("node"))
+    if groups is not None:
+        merged = merged.join(groups, "node", "left").withColumn("node", F.coalesce("root", "node"))
     return rows.join(merged, ["class", "n_shingles"], "left").select(
-        F.col("id").alias(id_column), "n_shingles", F.coalesce("component", "id").alias("component_id"))
+        F.col("id").alias(id_column), "n_shingles", F.coalesce("node", "id").alias("component_id"))
+
+
+def _star_pairs(places: DataFrame, groups: DataFrame | None, stars: int) -> DataFrame:
+    """Distinct pairs (a, b) of a bucket's centres with all its documents of other groups.
+
+    The first round takes each bucket's smallest id.  Later ones draw a group
+    and then a document of it, so that a document that is still alone in a
+    large bucket gets its turn as centre.
+    """
+    if groups is None:
+        rooted = places.select("band", "bucket", "id", F.col("id").alias("root"), F.lit(0).alias("star"))
+        order = [F.lit(0)]
+    else:
+        rooted = (places.where("n > 2").join(groups.withColumnRenamed("node", "id"), "id", "left")
+                  .select("band", "bucket", "id", F.coalesce("root", "id").alias("root")))
+        mixed = rooted.groupBy("band", "bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+        rooted = rooted.join(mixed.select("band", "bucket"), ["band", "bucket"]).withColumn("star", F.explode(F.sequence(F.lit(1), F.lit(stars))))
+        order = [F.xxhash64("root", "band", "star"), F.xxhash64("id", "star")]
+    centre = F.struct(*(o.alias(f"order{i}") for i, o in enumerate(order)), "id", "root")
+    chosen = rooted.groupBy("band", "bucket", "star").agg(F.min(centre).alias("centre"))
+    return (rooted.join(chosen, ["band", "bucket", "star"]).where(F.col("root") != F.col("centre.root"))
+            .select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")).distinct())

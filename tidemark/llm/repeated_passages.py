@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.words import NOT_SPACE, Words, chunks, mix, runs_of, spans_of, split_words
+from tidemark.llm.words import NOT_SPACE, Words, chunks, runs_of, spans_of, split_words
 
 EDGE_WORDS = 10
 PLACES = "array<struct<start:int,end:int>>"

@@ -172,7 +172,6 @@ def test_late_drop_counts_rows_behind_the_watermark(spark):
 
 
 def test_order_stream_flags_one_first_order_per_buyer(spark):
-    from tidemark.operators.joins import broadcast_if_bounded
     from tidemark.plans import order_jobs
     from tidemark.sources.archive import read_table
     from tidemark.streaming.orders import OrderWideJob
@@ -183,7 +182,7 @@ def test_order_stream_flags_one_first_order_per_buyer(spark):
             for r in log.select("partition", "offset", "timestamp", "value").collect()]
     root = _scratch()
     stage_batches(f"{root}/in", _split(rows, 3), topic="db_binlog")
-    job = OrderWideJob(f"{root}/out", broadcast_if_bounded(read_table(spark, tables, "base_province")),
+    job = OrderWideJob(f"{root}/out", read_table(spark, tables, "base_province"),
                        read_table(spark, tables, "user_info"))
     job.run(stream_archive(spark, f"{root}/in", max_files_per_trigger=1))
     wide = job.wide(spark)

@@ -15,9 +15,14 @@ _NUMERIC_KIND = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL\(.*\))$"
 
 
 def parse_object(text: Column) -> Column:
-    """Variant of ``text`` when it is a well-formed JSON object, else null."""
-    parsed = F.try_parse_json(text)
-    return F.when(text.rlike(_OBJECT_START), parsed)
+    """Variant of ``text`` when it is a well-formed JSON object, else null.
+
+    The parser stops behind the first value.  Read as the first element of an
+    array with a known end, text behind the object shows.
+    """
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
+    alone = (F.try_variant_get(parsed, "$[1]", "string") == "end") & F.try_variant_get(parsed, "$[2]", "string").isNull()
+    return F.when(text.rlike(_OBJECT_START) & alone, F.try_variant_get(parsed, "$[0]", "variant"))
 
 
 def member(obj: Column, name: str) -> Column:
@@ -42,7 +47,9 @@ def text(value: Column) -> Column:
 def scalar_text(value: Column) -> Column:
     """Strings as given and numbers as their decimal text; null for anything else."""
     k = kind(value)
-    return F.when((k == "STRING") | k.rlike(_NUMERIC_KIND), text(value))
+    exact = F.regexp_replace(F.try_variant_get(value, "$", "decimal(38,12)").cast("string"), r"\.?0*$", "")
+    return (F.when(k.isin("DOUBLE", "FLOAT") & (text(value).contains("E")), F.coalesce(exact, text(value)))
+            .when((k == "STRING") | k.rlike(_NUMERIC_KIND), text(value)))
 
 
 def object_or_embedded(value: Column) -> Column:
@@ -59,7 +66,7 @@ def integer_or_digits(value: Column) -> Column:
     """BIGINT of a JSON integer or of a string of digits; null otherwise."""
     k = kind(value)
     t = text(value)
-    is_int = (k == "BIGINT") | ((k == "STRING") & t.rlike(r"^[0-9]+$"))
+    is_int = (k == "BIGINT") | ((k == "STRING") & t.rlike(r"^[0-9]+\z"))
     return F.when(is_int, t.try_cast("bigint"))
 
 

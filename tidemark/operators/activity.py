@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import timefmt as T
 from tidemark.operators.graph import components
-from tidemark.operators.joins import broadcast_if_bounded
 from tidemark.operators.keyed import first_per_key
 
 ARRIVAL_ORDER = ("batch_id", "offset", "partition")
@@ -263,5 +262,5 @@ def daily_by_province(first_rows: DataFrame, provinces: DataFrame) -> DataFrame:
                .agg(F.min(F.struct("id", "name")).alias("p"))
                .select(F.col("area_code").alias("ar"), F.col("p.id").alias("province_id"),
                        F.col("p.name").alias("province_name")))
-    return (first_rows.select("dt", "ar").join(broadcast_if_bounded(by_area), "ar", "left")
+    return (first_rows.select("dt", "ar").join(by_area, "ar", "left")
             .groupBy("dt", "province_id", "province_name").agg(F.count(F.lit(1)).alias("devices")))

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tidemark.config import BATCH_INTERVAL_MS
 from tidemark.functions import timefmt as T
-from tidemark.operators.joins import broadcast_if_bounded
 from tidemark.operators.keyed import distinct_messages, last_per_key
 
 # Archive table holding each topic's log.
@@ -38,16 +37,15 @@ def latest_positions(commits: DataFrame) -> DataFrame:
 def replay_from(log: DataFrame, commits: DataFrame, topic: str, group_id: str) -> DataFrame:
     """Messages at or after the group's saved position in their partition.
 
-    Saved positions hold one row per topic partition; they are broadcast once
-    proven small, so the log is filtered without a shuffle.
+    The log is filtered by position before archive copies are removed, so
+    only the rows that are left reach the shuffle.
     """
     saved = (latest_positions(commits)
              .where((F.col("topic") == topic) & (F.col("group_id") == group_id))
              .select("partition", F.col("until_offset").alias("start")))
-    msgs = distinct_messages(log.select("topic", "partition", "offset", "timestamp", "value"))
-    return (msgs.join(broadcast_if_bounded(saved), "partition", "left")
-            .where(F.col("offset") >= F.coalesce(F.col("start"), F.lit(0)))
-            .select("partition", "offset", "timestamp", "value"))
+    unread = (log.select("topic", "partition", "offset", "timestamp", "value").join(saved, "partition", "left")
+              .where(F.col("offset") >= F.coalesce(F.col("start"), F.lit(0))).drop("start"))
+    return distinct_messages(unread).select("partition", "offset", "timestamp", "value")
 
 
 def log_ends(logs: dict[str, DataFrame]) -> DataFrame:

@@ -50,21 +50,21 @@ def typed_orders(data: DataFrame, data_col: str = "data", keep=("partition", "of
 
 
 def first_order_flags(orders: DataFrame) -> DataFrame:
-    """``if_first_order`` for each order record.
+    """``if_first_order`` for each order record; impossible and unreadable creation times come last.
 
-    The first order per user is an aggregate (min of a struct), so a user with
-    a large share of orders is reduced map-side; the flag is then a join on
-    user_id, which adaptive execution splits if one user dominates.
+    The first order per user is an aggregate (min of a struct), combined on
+    the map side.  The flag is joined on user and order id together, so the
+    orders of one dominant buyer, or of none, spread over all tasks.
     """
-    moment = F.when(F.col("create_time").rlike(_CREATE_FORM), F.col("create_time"))
+    created = F.col("create_time")
+    moment = F.when(created.rlike(_CREATE_FORM) & F.try_to_timestamp(created, F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull(), created)
     candidates = orders.where(F.col("user_id").isNotNull() & F.col("id").isNotNull())
     firsts = (candidates.groupBy("user_id")
               .agg(F.min(F.struct(moment.isNull().alias("late"), moment.alias("m"), F.col("id")))
                    .alias("f"))
-              .select("user_id", F.col("f.id").alias("first_id")))
-    flag = (F.when(F.col("user_id").isNull() | F.col("id").isNull(), F.lit(None).cast("string"))
-            .when(F.col("id") == F.col("first_id"), "1").otherwise("0"))
-    return orders.join(firsts, "user_id", "left").withColumn("if_first_order", flag).drop("first_id")
+              .select("user_id", F.col("f.id").alias("id"), F.lit("1").alias("_first")))
+    flag = F.when(F.col("user_id").isNotNull() & F.col("id").isNotNull(), F.coalesce("_first", F.lit("0")))
+    return orders.join(firsts, ["user_id", "id"], "left").select(*orders.columns, flag.alias("if_first_order"))
 
 
 PROVINCE_FIELDS = {"province_name": "name", "province_area_code": "area_code",

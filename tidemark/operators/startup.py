@@ -31,7 +31,7 @@ DEVICE_FIELDS = ("mid", "uid", "ar", "ch", "vc")
 def _event_ms(ts: Column) -> Column:
     k = J.kind(ts)
     t = J.text(ts)
-    digits = ((k == "BIGINT") | (k == "STRING")) & t.rlike(r"^[0-9]+$")
+    digits = ((k == "BIGINT") | (k == "STRING")) & t.rlike(r"^[0-9]+\z")
     return F.when(digits, t.try_cast("bigint"))
 
 

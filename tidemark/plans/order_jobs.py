@@ -10,7 +10,6 @@ from tidemark.functions import jsonval as J
 from tidemark.functions.ages import age_group, completed_years, yyyymmdd
 from tidemark.operators import cdc as C
 from tidemark.operators import orders as O
-from tidemark.operators.joins import broadcast_if_bounded
 from tidemark.operators.keyed import distinct_messages
 from tidemark.plans.cdc_jobs import change_log
 from tidemark.sinks.tables import read_partitioned, write_partitions, write_table
@@ -53,7 +52,7 @@ def order_first_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _provinces(spark, tables_dir):
-    return broadcast_if_bounded(read_table(spark, tables_dir, "base_province"))
+    return read_table(spark, tables_dir, "base_province")
 
 
 def order_province_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:

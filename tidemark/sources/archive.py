@@ -23,68 +23,41 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer splits than task slots over all slots.
-
-    A large archive already has at least one split per slot and is returned
-    as it is; a small one (for instance a single Parquet row group) would
-    otherwise decode in one task.  Only the scan is planned to count splits.
-    """
-    slots = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def read_archive(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """An archived topic table with the record columns."""
-    return spread(spark, read_table(spark, tables_dir, name).select(*_RECORD_COLUMNS))
+    return read_table(spark, tables_dir, name).select(*_RECORD_COLUMNS)
 
 
-def stream_archive(spark: SparkSession, folder: str, file_glob: str | None = None,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_archive(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Replay archived records from Parquet files as a stream, with a declared schema.
 
-    Reads the files of ``folder`` matching ``file_glob`` (all files when
-    None), in modification-time order; ``max_files_per_trigger`` bounds the
-    size of one micro-batch.
+    ``path`` may be a folder, a file or a pattern.  Files come in order of
+    modification time; ``max_files_per_trigger`` bounds one micro-batch.
     """
     reader = spark.readStream.schema(RECORD_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder).select(*_RECORD_COLUMNS)
+    return reader.parquet(path).select(*_RECORD_COLUMNS)
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str,
-                 max_files_per_trigger: int | None = None, tasks: int | None = None) -> DataFrame:
-    """Replay the archived table ``<tables_dir>/<name>.parquet`` as a stream.
-
-    An archive file may be a single split; ``tasks`` spreads each micro-batch
-    over that many tasks before decoding (a live topic uses ``minPartitions``
-    of ``stream_kafka`` instead).  When micro-batches take the whole archive
-    and it already plans at least ``tasks`` splits, the stream is left as it
-    is, so a large archive is decoded where it is read instead of being
-    shuffled first.
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Replay the archived table ``<tables_dir>/<name>.parquet``, one file or a folder of files, as a stream.
+
+    A stream takes a single file only by a pattern, so the last letter is one.
     """
-    stream = stream_archive(spark, tables_dir, f"{name}.parquet", max_files_per_trigger)
-    if not tasks:
-        return stream
-    if max_files_per_trigger is None and \
-            read_table(spark, tables_dir, name).rdd.getNumPartitions() >= tasks:
-        return stream
-    return stream.repartition(tasks)
+    return stream_archive(spark, f"{tables_dir.rstrip('/')}/{name}.parque[t]", max_files_per_trigger)
 
 
 def kafka_options(bootstrap_servers: str, topic: str, group_id: str | None = None,
                   starting_offsets: str = "latest") -> dict[str, str]:
     """Options of a Kafka subscription: one topic, string payloads, no auto-commit.
 
+    Lost records stop the query (Spark's default) rather than being skipped.
     Progress lives in the streaming checkpoint, which is the consumer's identity.
     """
     opts = {"kafka.bootstrap.servers": bootstrap_servers, "subscribe": topic,
-            "startingOffsets": starting_offsets, "failOnDataLoss": "false"}
+            "startingOffsets": starting_offsets}
     if group_id:
         opts["kafka.group.id"] = group_id
     return opts

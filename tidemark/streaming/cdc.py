@@ -15,7 +15,6 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from tidemark.operators import cdc as C
 from tidemark.schemas import QUARANTINE_SCHEMA
-from tidemark.sources.archive import spread
 from tidemark.sinks.positions import save_positions
 from tidemark.sinks.tables import read_partitioned, write_partitions
 from tidemark.streaming.runner import read_or_empty, run_available
@@ -38,7 +37,7 @@ class ChangeRouterJob:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         tag = F.lit(batch_id).cast("bigint").alias("batch_id")
-        records = spread(batch.sparkSession, batch)
+        records = batch
         decoded = C.decode_envelopes(records).persist()
         try:
             rejects = C.rejected_from(decoded)

@@ -23,7 +23,6 @@ from tidemark.operators import documents as D
 from tidemark.operators.keyed import last_per_key
 from tidemark.operators.startup import decode_startups
 from tidemark.schemas import DOC_COLUMNS
-from tidemark.sources.archive import spread
 from tidemark.sinks import index as I
 from tidemark.sinks.positions import POSITION_SCHEMA, save_positions
 from tidemark.sinks.tables import read_partitioned, write_partitions
@@ -38,7 +37,7 @@ class RejectsJob:
         self.checkpoint = f"{self.root}/checkpoint"
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        write_rejects(decode_startups(spread(batch.sparkSession, batch)), self.quarantine_path, batch_id)
+        write_rejects(decode_startups(batch), self.quarantine_path, batch_id)
 
     def run(self, stream: DataFrame) -> None:
         run_available(stream, self.process, self.checkpoint)
@@ -147,7 +146,7 @@ class LateDropJob:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        valid = decode_startups(spread(spark, batch), fields=("mid",), with_value=False).where(
+        valid = decode_startups(batch, fields=("mid",), with_value=False).where(
             F.col("reject_reason").isNull()).select("dt", "ts").persist()
         try:
             seen = self._clock_before(spark, batch_id)

@@ -17,7 +17,6 @@ from tidemark.functions import jsonval as J
 from tidemark.operators import cdc as C
 from tidemark.operators import orders as O
 from tidemark.operators.keyed import distinct_messages
-from tidemark.sources.archive import spread
 from tidemark.sinks.tables import read_partitioned, write_partitions
 from tidemark.streaming.runner import read_or_empty, run_available
 
@@ -38,7 +37,7 @@ class OrderWideJob:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         tag = F.lit(batch_id).cast("bigint").alias("batch_id")
-        batch = spread(spark, batch)
+        batch = batch
         decoded = C.decode_envelopes(batch).persist()
         try:
             routed = C.routed_from(decoded)

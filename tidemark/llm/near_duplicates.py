@@ -107,7 +107,7 @@ def _confirm(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iter
         yield batch.select([0, 1]).filter(pa.array(keep))
 
 
-def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, percent: int = 85, centres: tuple[int, ...] = (1, 4, 4),
+def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, percent: int = 85, centres: tuple[int, ...] = (1, 8, 8, 8),
                           id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(id, n_shingles, component_id) for every row.
 
@@ -138,7 +138,7 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, percent:
 
     links = tried = groups = None
     for turn, stars in enumerate(centres):
-        pairs = _star_pairs(places, groups, stars)
+        pairs = _star_pairs(places, groups, range(sum(centres[:turn]), sum(centres[:turn + 1])))
         pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), f"pairs-{turn}")
         if pairs.isEmpty():
             break
@@ -158,12 +158,13 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, percent:
         F.col("id").alias(id_column), "n_shingles", F.coalesce("node", "id").alias("component_id"))
 
 
-def _star_pairs(places: DataFrame, groups: DataFrame | None, stars: int) -> DataFrame:
+def _star_pairs(places: DataFrame, groups: DataFrame | None, stars: range) -> DataFrame:
     """Distinct pairs (a, b) of a bucket's centres with all its documents of other groups.
 
     The first round takes each bucket's smallest id.  Later ones draw a group
     and then a document of it, so that a document that is still alone in a
-    large bucket gets its turn as centre.
+    large bucket gets its turn as centre.  Each number in ``stars`` draws
+    other centres.
     """
     if groups is None:
         rooted = places.select("band", "bucket", "id", F.col("id").alias("root"), F.lit(0).alias("star"))
@@ -172,7 +173,7 @@ def _star_pairs(places: DataFrame, groups: DataFrame | None, stars: int) -> Data
         rooted = (places.where("n > 2").join(groups.withColumnRenamed("node", "id"), "id", "left")
                   .select("band", "bucket", "id", F.coalesce("root", "id").alias("root")))
         mixed = rooted.groupBy("band", "bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-        rooted = rooted.join(mixed.select("band", "bucket"), ["band", "bucket"]).withColumn("star", F.explode(F.sequence(F.lit(1), F.lit(stars))))
+        rooted = rooted.join(mixed.select("band", "bucket"), ["band", "bucket"]).withColumn("star", F.explode(F.lit([*stars])))
         order = [F.xxhash64("root", "band", "star"), F.xxhash64("id", "star")]
     centre = F.struct(*(o.alias(f"order{i}") for i, o in enumerate(order)), "id", "root")
     chosen = rooted.groupBy("band", "bucket", "star").agg(F.min(centre).alias("centre"))

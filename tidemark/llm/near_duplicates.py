@@ -136,6 +136,9 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, percent:
     crowded = places.groupBy("band", "bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     places = stored(places.join(crowded, ["band", "bucket"]), "places")
 
+    shared = stored(places.select("id").distinct(), "candidates")   # rounds compare only these, so other texts move once at most
+    compared = stored(texts.join(shared, "id", "left_semi"), "texts")
+
     links = tried = groups = None
     for turn, stars in enumerate(centres):
         pairs = _star_pairs(places, groups, range(sum(centres[:turn]), sum(centres[:turn + 1])))
@@ -143,7 +146,7 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, percent:
         if pairs.isEmpty():
             break
         tried = pairs if tried is None else tried.unionByName(pairs)
-        left, right = (texts.select(F.col("id").alias(side), F.col("text").alias(f"text_{side}")) for side in "ab")
+        left, right = (compared.select(F.col("id").alias(side), F.col("text").alias(f"text_{side}")) for side in "ab")
         found = stored(pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
                        .mapInArrow(lambda b: _confirm(b, shingle_words, percent), f"a {kind}, b {kind}"), f"links-{turn}")
         if turn and found.isEmpty():

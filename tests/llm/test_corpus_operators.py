@@ -94,6 +94,15 @@ def test_near_duplicate_groups(documents, rows, nothing):
     assert near_duplicates.near_duplicate_groups(nothing).collect() == []
 
 
+def test_near_duplicates_hidden_among_texts_of_one_template(spark):
+    rng = random.Random(4)
+    words = lambda n: " ".join(f"{rng.randrange(1 << 40):x}" for _ in range(n))
+    template = words(120)
+    texts = [f"{template} {words(8 if i in (300, 450) else 16)}" for i in range(800)]   # only the two short ones are alike enough
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found if r.doc_id != r.component_id} == {450: 300}
+
+
 def test_repeated_passages(documents, rows, nothing):
     words = {d: SPACED.findall(t or "") for d, t, *_ in rows}
     seen = Counter(tuple(w[i:i + 35]) for w in words.values() for i in range(len(w) - 34))

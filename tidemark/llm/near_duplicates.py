@@ -7,8 +7,10 @@ signatures agree in a whole band share a bucket, and a bucket of n documents
 gives n - 1 candidate pairs, a star around one of them.  Pairs are confirmed by
 comparing the shingle sets of the whole texts.
 
-A star can miss a link between two of its outer documents.  Buckets that still
-hold several groups are therefore tried again around several other centres.  Documents with equal sets are one class from the start, so
+A star can miss a link between two of its outer documents.  The documents of
+buckets that still hold several groups therefore go through an exact join: with
+all shingles in one order, rare ones first, two sets that are alike enough share
+one near the front.  Documents with equal sets are one class from the start, so
 thousands of copies cost no pairs.
 """
 
@@ -29,6 +31,7 @@ BINS_BITS, BAND_ROWS, BANDS = 7, 5, 25
 BINS = 1 << BINS_BITS
 ROW_BITS = 17                 # a chunk's row and a shingle's hash share 64 bits
 HASH_BITS = 64 - ROW_BITS
+RARITY_BITS = 18              # shingles are counted by so many bits of their hash
 
 #: For each bin, all bins in the order in which it borrows from them; it comes first itself.
 _LENDERS = np.argsort(np.where(np.eye(BINS, dtype=bool), np.uint64(0), mix(np.arange(BINS * BINS, dtype=np.uint64) + np.uint64(1)).reshape(BINS, BINS)), axis=1)
@@ -107,7 +110,36 @@ def _confirm(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iter
         yield batch.select([0, 1]).filter(pa.array(keep))
 
 
-def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, percent: int = 85, centres: tuple[int, ...] = (1, 8, 8, 8),
+def _count_shingles(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(1 << RARITY_BITS, np.int64)
+    for batch in batches:
+        for _, part in chunks(batch.column(2)):
+            for start in range(0, len(part), 1 << 16):
+                hashes = shingle_sets(part.slice(start, 1 << 16), size) & np.uint64((1 << HASH_BITS) - 1)
+                counts += np.bincount((hashes >> np.uint64(HASH_BITS - RARITY_BITS)).astype(np.int64), minlength=len(counts))
+    slots = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(counts[slots])], names=["slot", "n"])
+
+
+def _fronts(batches: Iterator[pa.RecordBatch], size: int, percent: int, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """For each (id, root, text) the rarest shingles, as many as can be missing in a set that is alike enough, and one more."""
+    for batch in batches:
+        for row, part in chunks(batch.column(2)):
+            for start in range(0, len(part), 1 << 16):
+                keys = shingle_sets(part.slice(start, 1 << 16), size)
+                owner, hashes = (keys >> np.uint64(HASH_BITS)).astype(np.int64), keys & np.uint64((1 << HASH_BITS) - 1)
+                order = np.lexsort((hashes, counts[(hashes >> np.uint64(HASH_BITS - RARITY_BITS)).astype(np.int64)], owner))
+                sizes = np.bincount(owner)
+                place = np.arange(len(keys)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+                own = sizes[owner]
+                front = place <= own - -(-own * percent // 100)
+                at = pa.array(row + start + owner[front])
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0).take(at), batch.column(1).take(at), pa.array(hashes[order][front].view(np.int64)),
+                    pa.array(own[front]), pa.array((own - place)[front])], names=["id", "root", "shingle", "size", "left"])
+
+
+def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, percent: int = 85,
                           id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(id, n_shingles, component_id) for every row.
 
@@ -117,7 +149,6 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, percent:
     a group's smallest id.  A null text and one without words have an empty
     set and stand alone.  Rows with equal texts are always in one group; a
     null id joins the group of its text but never names it unless it is alone.
-    ``centres`` is the number of stars per bucket in each round.
     """
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind, folder = texts.schema["id"].dataType.simpleString(), run_dir(documents.sparkSession, "near-duplicates")
@@ -139,46 +170,55 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, percent:
     shared = stored(places.select("id").distinct(), "candidates")   # rounds compare only these, so other texts move once at most
     compared = stored(texts.join(shared, "id", "left_semi"), "texts")
 
-    links = tried = groups = None
-    for turn, stars in enumerate(centres):
-        pairs = _star_pairs(places, groups, range(sum(centres[:turn]), sum(centres[:turn + 1])))
-        pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), f"pairs-{turn}")
-        if pairs.isEmpty():
-            break
-        tried = pairs if tried is None else tried.unionByName(pairs)
+    def confirmed(pairs: DataFrame, name: str) -> DataFrame:
         left, right = (compared.select(F.col("id").alias(side), F.col("text").alias(f"text_{side}")) for side in "ab")
-        found = stored(pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
-                       .mapInArrow(lambda b: _confirm(b, shingle_words, percent), f"a {kind}, b {kind}"), f"links-{turn}")
-        if turn and found.isEmpty():
-            break
-        links = found if links is None else links.unionByName(found)
-        groups = stored(components(links), f"groups-{turn}")
+        return stored(pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
+                      .mapInArrow(lambda b: _confirm(b, shingle_words, percent), f"a {kind}, b {kind}"), name)
+
+    tried = stored(_star_pairs(places), "star-pairs")
+    links = confirmed(tried, "star-links")
+    rest = _undecided(places, components(links)).join(compared, "id").select("id", "root", "text")
+    rest = stored(rest, "rest")
+    slots = rest.mapInArrow(lambda b: _count_shingles(b, shingle_words), "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(1 << RARITY_BITS, np.int64)
+    counts[slots["slot"].to_numpy()] = slots["n"].to_numpy()
+    fronts = stored(rest.mapInArrow(lambda b: _fronts(b, shingle_words, percent, counts),
+                                    f"id {kind}, root {kind}, shingle long, size long, left long"), "fronts")
+    pairs = stored(_front_pairs(fronts, percent).join(tried, ["a", "b"], "left_anti"), "rest-pairs")
+    groups = components(links.unionByName(confirmed(pairs, "rest-links")))
 
     merged = classes.select("class", "n_shingles", F.col("first").alias("node"))
-    if groups is not None:
-        merged = merged.join(groups, "node", "left").withColumn("node", F.coalesce("root", "node"))
+    merged = merged.join(groups, "node", "left").withColumn("node", F.coalesce("root", "node"))
     return rows.join(merged, ["class", "n_shingles"], "left").select(
         F.col("id").alias(id_column), "n_shingles", F.coalesce("node", "id").alias("component_id"))
 
 
-def _star_pairs(places: DataFrame, groups: DataFrame | None, stars: range) -> DataFrame:
-    """Distinct pairs (a, b) of a bucket's centres with all its documents of other groups.
+def _star_pairs(places: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b) of each bucket's smallest id with its other documents."""
+    centres = places.groupBy("band", "bucket").agg(F.min("id").alias("a"))
+    return places.join(centres, ["band", "bucket"]).where(F.col("id") != F.col("a")).select("a", F.col("id").alias("b")).distinct()
+
+
+def _undecided(places: DataFrame, groups: DataFrame) -> DataFrame:
+    """(id, root) of the documents in buckets that hold several groups; in a bucket of two both were compared."""
+    rooted = (places.where("n > 2").join(groups.withColumnRenamed("node", "id"), "id", "left")
+              .select("band", "bucket", "id", F.coalesce("root", "id").alias("root")))
+    mixed = rooted.groupBy("band", "bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    return rooted.join(mixed.select("band", "bucket"), ["band", "bucket"]).select("id", "root").distinct()
+
+
+def _front_pairs(fronts: DataFrame, percent: int, cell_rows: int = 1000) -> DataFrame:
+    """Distinct pairs (a, b) of different groups with a common shingle that leaves enough others after it in both sets.
 
-    The first round takes each bucket's smallest id.  Later ones draw a group
-    and then a document of it, so that a document that is still alone in a
-    large bucket gets its turn as centre.  Each number in ``stars`` draws
-    other centres.
+    The documents of a common shingle are dealt into cells of about
+    ``cell_rows``, and every two cells meet under a key of their own.
     """
-    if groups is None:
-        rooted = places.select("band", "bucket", "id", F.col("id").alias("root"), F.lit(0).alias("star"))
-        order = [F.lit(0)]
-    else:
-        rooted = (places.where("n > 2").join(groups.withColumnRenamed("node", "id"), "id", "left")
-                  .select("band", "bucket", "id", F.coalesce("root", "id").alias("root")))
-        mixed = rooted.groupBy("band", "bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-        rooted = rooted.join(mixed.select("band", "bucket"), ["band", "bucket"]).withColumn("star", F.explode(F.lit([*stars])))
-        order = [F.xxhash64("root", "band", "star"), F.xxhash64("id", "star")]
-    centre = F.struct(*(o.alias(f"order{i}") for i, o in enumerate(order)), "id", "root")
-    chosen = rooted.groupBy("band", "bucket", "star").agg(F.min(centre).alias("centre"))
-    return (rooted.join(chosen, ["band", "bucket", "star"]).where(F.col("root") != F.col("centre.root"))
-            .select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")).distinct())
+    several = (fronts.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count(F.lit(1)).alias("n"))
+               .where("low < high").select("shingle", F.ceil(F.col("n") / cell_rows).cast("int").alias("cells")))
+    dealt = fronts.join(several, "shingle").withColumn("cell", F.pmod(F.xxhash64("id"), "cells").cast("int"))
+    others = F.explode(F.sequence(F.lit(0), F.col("cells") - 1))
+    a, b = (dealt.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "root", "size", "left")), *cells) for side, cells in (
+        ("a", (F.col("cell").alias("cell_a"), others.alias("cell_b"))), ("b", (others.alias("cell_a"), F.col("cell").alias("cell_b")))))
+    enough = F.least("left_a", "left_b") * (100 + percent) >= percent * (F.col("size_a") + F.col("size_b"))
+    return (a.join(b, ["shingle", "cell_a", "cell_b"]).where((F.col("id_a") < F.col("id_b")) & (F.col("root_a") != F.col("root_b")) & enough)
+            .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct())

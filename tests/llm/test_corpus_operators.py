@@ -199,11 +199,19 @@ def test_secrets(spark, nothing):
     texts = [f'the token = "{value}" and again {value}.', f"see commit {value} for more", "paid with 4111111111111111", None, "", "x" * 50_000 + "1"]
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = secrets.find_secrets(table, forest).withColumn("clean", secrets.redacted(F.col("text"), F.col("secrets"))).orderBy("doc_id").collect()
-    assert [len(r.secrets) for r in found[:5]] == [1, 0, 0, 0, 0] and [r.clean for r in found[1:5]] == texts[1:5]
+    assert [len(r.secrets) for r in found[:5]] == [2, 0, 0, 0, 0] and [r.clean for r in found[1:5]] == texts[1:5]
     assert found[0].clean == 'the token = "[SECRET]" and again [SECRET].'
     assert secrets.find_secrets(nothing, forest).collect() == []
 
 
+def test_secrets_at_every_place(spark):
+    forest = secrets.SecretForest(secrets.seed_findings(spark))
+    value = hashlib.sha256(b"also made up for this test").hexdigest()[:40]
+    text = f'é see commit {value} and then token = "{value}".'
+    found = secrets.find_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string"), forest).first()
+    assert [(s.value, s.start) for s in found.secrets] == [(value, m.start()) for m in re.finditer(value, text)]
+
+
 def test_urls(spark):
     labelled = spark.createDataFrame(urls.seed_urls(), "url string, unwanted int")
     rules = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow")]

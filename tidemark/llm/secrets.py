@@ -86,29 +86,52 @@ class SecretForest:
         return reduce(lambda a, b: a + b, (_tree_votes(root, features) for root in self._roots)) / len(self._roots)
 
 
+def _starts(pieces: Column, values: Column) -> Column:
+    """Where each value stands in a text that was split at the values."""
+    begin = F.struct(F.lit(0).alias("end"), F.array().cast("array<int>").alias("starts"))
+
+    def following(state: Column, pair: Column) -> Column:
+        start = state["end"] + F.length(pair["piece"])
+        return F.struct((start + F.length(pair["value"])).alias("end"), F.array_append(state["starts"], start).alias("starts"))
+
+    pairs = F.zip_with(F.slice(pieces, F.lit(1), F.size(values)), values, lambda p, v: F.struct(p.alias("piece"), v.alias("value")))
+    return F.aggregate(pairs, begin, following)["starts"]
+
+
 def find_secrets(documents: DataFrame, forest: SecretForest, limit: float = 0.5, text_column: str = "text") -> DataFrame:
     """All columns of ``documents``, ``n_candidates`` and ``secrets``.
 
-    ``secrets`` holds each distinct value whose score exceeds ``limit``, as
-    (value, start, score), with the code point where it first stands.  A null
-    or empty text has none.  Columns of these names are replaced.
+    A value is a secret if its score exceeds ``limit`` at any place where it is
+    proposed.  ``secrets`` holds every place where such a value stands, as
+    (value, start, score) with the start in code points and the value's highest
+    score.  A null or empty text has none.  Columns of these names are replaced.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
-    values = F.array_distinct(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)))
+    values = F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))
 
-    def described(value: Column) -> Column:
-        start = F.instr(text, value) - 1
+    def described(value: Column, start: Column) -> Column:
         near = F.least(start, F.lit(32))
-        return F.struct(value.alias("value"), start.cast("long").alias("start"), F.substring(text, start - near + 1, near).alias("before"))
-
-    rows = documents.drop("n_candidates", "secrets").withColumn("secrets", F.transform(values, described))
-    measured = F.transform("secrets", lambda s: F.struct(s["value"].alias("value"), s["start"].alias("start"),
-                                                         F.struct(*(c.alias(n) for n, c in _features(s["value"], s["before"]).items())).alias("features")))
-    scored = F.transform("secrets", lambda s: F.struct(s["value"].alias("value"), s["start"].alias("start"), forest.score(s["features"]).alias("score")))
-    return (rows.withColumn("n_candidates", F.size("secrets").cast("long")).withColumn("secrets", measured)
-            .withColumn("secrets", F.filter(scored, lambda s: s["score"] > limit)))
+        return F.struct(value.alias("value"), F.substring(text, start - near + 1, near).alias("before"))
+
+    def places(secret: Column) -> Column:
+        literal = F.concat(F.lit(r"\Q"), F.replace(secret["value"], F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+        pieces = F.split(text, literal, -1)
+        return F.transform(_starts(pieces, F.array_repeat(secret["value"], F.size(pieces) - 1)), lambda start: F.struct(
+            secret["value"].alias("value"), start.cast("long").alias("start"), secret["score"].alias("score")))
+
+    rows = documents.drop("n_candidates", "secrets").withColumn("secrets", values).withColumn("n_candidates", F.size("secrets").cast("long"))
+    starts = F.when(F.size("secrets") > 0, _starts(F.split(text, CANDIDATE, -1), F.col("secrets"))).otherwise(F.array().cast("array<int>"))
+    measured = F.transform("secrets", lambda s: F.struct(s["value"].alias("value"), F.struct(
+        *(c.alias(n) for n, c in _features(s["value"], s["before"]).items())).alias("features")))
+    scored = F.transform("secrets", lambda s: F.struct(forest.score(s["features"]).alias("score"), s["value"].alias("value")))
+    judged = F.transform(F.array_distinct(F.transform("secrets", lambda s: s["value"])), lambda v: F.struct(
+        v.alias("value"), F.array_max(F.filter("secrets", lambda s: s["value"] == v))["score"].alias("score")))
+    return (rows.withColumn("secrets", F.zip_with("secrets", starts, described)).withColumn("secrets", measured).withColumn("secrets", scored)
+            .withColumn("secrets", F.filter("secrets", lambda s: s["score"] > limit)).withColumn("secrets", judged)
+            .withColumn("secrets", F.array_sort(F.flatten(F.transform("secrets", places)), lambda a, b: (a["start"] - b["start"]).cast("int"))))
 
 
 def redacted(text: Column, secrets: Column, mark: str = "[SECRET]") -> Column:
-    """The text with every occurrence of each secret replaced."""
-    return F.aggregate(secrets, text, lambda rest, s: F.replace(rest, s["value"], F.lit(mark)))
+    """The text with every occurrence of each secret replaced, longer ones first."""
+    longest = F.array_sort(F.array_distinct(F.transform(secrets, lambda s: s["value"])), lambda a, b: F.length(b) - F.length(a))
+    return F.aggregate(longest, text, lambda rest, value: F.replace(rest, value, F.lit(mark)))

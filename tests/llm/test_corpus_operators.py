@@ -212,6 +212,17 @@ def test_secrets_at_every_place(spark):
     assert [(s.value, s.start) for s in found.secrets] == [(value, m.start()) for m in re.finditer(value, text)]
 
 
+def test_assigned_passwords(spark):
+    forest = secrets.SecretForest(secrets.seed_findings(spark))
+    # All passwords are made up for this test.
+    texts = ["login with password=Winter2024! today, Winter2024! again", "password: hunter22", 'the pwd = "qzvkwmxh"', 'passphrase = "correct horse battery staple"',
+             "password: required", "access: public", "author: Johnson"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = secrets.find_secrets(table, forest).withColumn("clean", secrets.redacted(F.col("text"), F.col("secrets"))).orderBy("doc_id").collect()
+    assert [r.clean for r in found] == ["login with password=[SECRET] today, [SECRET] again", "password: [SECRET]", 'the pwd = "[SECRET]"',
+                                        'passphrase = "[SECRET]"', *texts[4:]]
+
+
 def test_urls(spark):
     labelled = spark.createDataFrame(urls.seed_urls(), "url string, unwanted int")
     rules = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow")]

@@ -1,10 +1,11 @@
 """Secret scan: keys, tokens and passwords in texts, judged by a random forest.
 
-A pattern proposes every long run of key-like characters that holds a digit.
-Most of these are harmless: commit hashes, file names, numbers, parts of
-links.  A random forest removes them by length, character transitions, how
-much of the value is dictionary words, path characters, and the words next to
-it.  It is trained from labelled findings by Spark's own learner, and its
+One pattern proposes every long run of key-like characters that holds a digit,
+another whatever is assigned to a word such as password or token.  Most of these
+are harmless: commit hashes, file names, numbers, parts of links, plain words.
+Every place is judged by what stands before it.  A random forest removes
+them by length, character transitions, how much of the value is dictionary
+words, path characters, and the words next to it.  It is trained from labelled findings by Spark's own learner, and its
 trees become one SQL expression, so a scan is a single pass over the texts.
 """
 
@@ -18,15 +19,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: A run of at least 16 key-like characters with a digit among them.
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+"
+KEY_LIKE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+"
 
 #: Words common in file names, links and identifiers, which keys hold only by chance.
 DICTIONARY = ("image", "photo", "index", "report", "version", "release", "article", "page", "file", "item", "user", "data",
               "test", "home", "news", "post", "view", "list", "page", "draft", "final", "copy", "video", "audio", "archive")
-SECRET_WORDS = r"(?i)(token|secret|passw|pwd|api.?key|credential|auth|private|access)[^ ]{0,12}[ ]?[=:]?[ ]?[\"']?$"
-HARMLESS_WORDS = r"(?i)(commit|sha|hash|checksum|revision|order|invoice|number|phone|isbn|call|id|file|image|see)[ =:#\"']*$"
+SECRET_WORDS = r"(?i)(token|secret|passw|passphrase|pwd|api.?key|credential|auth|private|access)[^ ]{0,12}[ ]?[=:]?[ ]?[\"']?$"
+HARMLESS_WORDS = r"(?i)(commit|sha|hash|checksum|revision|order|invoice|number|phone|isbn|call|id|file|image|see|author[a-z]*)[ =:#\"']*$"
 
-FEATURES = ("size", "changes", "digits", "capitals", "letters", "distinct", "covered", "slashes", "dashes", "in_path", "secret_word", "harmless_word")
+#: At least 6 characters after a secret word and = or :, up to the closing quote or the next blank.
+#: The first two conditions only spare most places the long one.
+ASSIGNED = (r"""(?<=[=: "'])(?<=[=:] ?["']?)(?<=(?i:token|secret|passw|passphrase|pwd|api.?key|credential|auth|private|access)[^ ]{0,12} ?[=:] ?["']?)"""
+            r"""(?:(?<=")[^"\r\n]{6,}+(?=")|(?<=')[^'\r\n]{6,}+(?=')|(?<=["'])[^\s"']{6,}+|(?<!["'])[^\s"']\S{4,}[^\s.,;"')])""")
+CANDIDATE = f"{ASSIGNED}|{KEY_LIKE}"
+
+#: What stands after such words in plain prose, forms and type descriptions.
+PLAIN_VALUES = ("required", "optional", "string", "public", "private", "integer", "boolean", "invalid", "expired", "missing", "unknown",
+                "denied", "granted", "limited", "restricted", "changed", "forgotten", "enabled", "disabled", "please", "default", "number")
+
+FEATURES = ("size", "changes", "digits", "capitals", "letters", "distinct", "covered", "slashes", "dashes", "in_path", "secret_word", "harmless_word", "symbols", "plain")
 
 
 def _features(value: Column, before: Column) -> dict[str, Column]:
@@ -40,6 +51,7 @@ def _features(value: Column, before: Column) -> dict[str, Column]:
         "covered": share(f"(?i){'|'.join(DICTIONARY)}"), "slashes": share("/"), "dashes": share("[_-]"),
         "in_path": before.rlike(r"[/.\\]$").cast("double"),
         "secret_word": before.rlike(SECRET_WORDS).cast("double"), "harmless_word": before.rlike(HARMLESS_WORDS).cast("double"),
+        "symbols": share("[^A-Za-z0-9/_-]"), "plain": value.rlike(f"(?i)^({'|'.join(PLAIN_VALUES)})\\b").cast("double"),
     }
     return {name: found[name] for name in FEATURES}
 
@@ -52,13 +64,20 @@ def seed_findings(spark: SparkSession, rows: int = 4000) -> DataFrame:
     decimal = F.translate(digest, "abcdef", "012345")
     word = F.get(F.array(*map(F.lit, DICTIONARY)), (number % len(DICTIONARY)).cast("int"))
     name = F.concat_ws("-", word, F.get(F.array(*map(F.lit, DICTIONARY)), (number * 7 % len(DICTIONARY)).cast("int")), F.substring(decimal, 1, 4))
+    letters = F.translate(digest, "0123456789", "ghijklmnop")
+    plain = F.get(F.array(*map(F.lit, PLAIN_VALUES)), (F.floor(number / 7) % len(PLAIN_VALUES)).cast("int"))
+    short = (6 + F.floor(number / 7) % 10).cast("int")
     shapes = [  # value, what stands before it, whether it is a secret
         (F.concat(F.lit("AKIA"), capitals), "with the key ", 1), (F.concat(F.lit("AKIA"), capitals), "and then ", 1),
         (F.substring(digest, 1, 40), 'token = "', 1), (F.substring(digest, 1, 18), "password=", 1), (F.substring(mixed, 1, 32), "secret: ", 1),
         (F.concat(F.lit("ghp_"), F.substring(mixed, 1, 36)), "use ", 1), (F.substring(mixed, 1, 40), "api_key=", 1),
         (F.substring(digest, 1, 40), "in commit ", 0), (digest, "checksum ", 0), (F.substring(decimal, 1, 16), "paid with ", 0),
         (F.substring(decimal, 1, 19), "order ", 0), (name, "the ", 0), (F.concat(name, F.lit("/"), word), "example.org/", 0),
-        (F.concat_ws("-", F.substring(decimal, 1, 3), F.substring(decimal, 4, 4), F.substring(decimal, 8, 6)), "call ", 0)]
+        (F.concat_ws("-", F.substring(decimal, 1, 3), F.substring(decimal, 4, 4), F.substring(decimal, 8, 6)), "call ", 0),
+        (F.concat(F.initcap(F.substring(letters, F.lit(1), short)), F.substring(decimal, 1, 4), F.lit("!")), "password=", 1),
+        (F.substring(mixed, F.lit(1), short), "password: ", 1), (F.substring(letters, F.lit(1), short), 'pwd = "', 1),
+        (F.concat_ws(" ", *(F.substring(letters, i, 6) for i in (1, 9, 17, 25))), 'passphrase = "', 1), (F.substring(letters, 1, 32), "api_key=", 1),
+        (plain, "password: ", 0), (plain, "access: ", 0), (plain, "token=", 0), (F.initcap(F.substring(letters, F.lit(1), short)), "author: ", 0)]
     pick = (number % len(shapes)).cast("int")
     return spark.range(rows).select(*(F.get(F.array(*(F.lit(s[i]) if i else s[i] for s in shapes)), pick).alias(n)
                                       for i, n in enumerate(("value", "before", "secret"))))

@@ -148,7 +148,7 @@ def test_fingerprints(spark, documents, rows, nothing):
 def test_mix_stays_within_one_block_of_the_weights(spark, nothing):
     table = spark.range(4000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 != 0, "big").when(F.col("id") % 2 == 0, "small").alias("source"))
     weights = {"big": 0.5, "small": 0.3, "": 0.2}
-    placed = mixing.mix_sources(table, weights, block_rows=10, period=100).collect()
+    placed = mixing.mix_sources(table, weights, block_rows=10).collect()
     assert len(placed) == 4000 == len({r.doc_id for r in placed})
     assert len({(r.mix_slot, r.mix_place) for r in placed}) == 4000
     taken, slots = Counter(), sorted({(r.mix_slot, r.source or "") for r in placed if r.in_mix})
@@ -161,6 +161,24 @@ def test_mix_stays_within_one_block_of_the_weights(spark, nothing):
         mixing.mix_sources(table, {"big": 1.0})
 
 
+def test_mix_keeps_uneven_weights_over_a_long_table(spark):
+    table = spark.range(30_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, "big").otherwise(
+        F.concat(F.lit("s"), F.col("id") % 19)).alias("source"))
+    weights = mixing.balanced_weights(table)
+    placed = mixing.mix_sources(table, weights, block_rows=5).where("in_mix").select("source", "mix_slot").distinct().orderBy("mix_slot").collect()
+    taken, total = Counter(), sum(weights.values())
+    assert [r.mix_slot for r in placed] == list(range(len(placed))) and len(placed) > 3000
+    for n, r in enumerate(placed, 1):
+        taken[r.source] += 1
+        assert all(abs(taken[s] - w / total * n) < 1 for s, w in weights.items())
+
+
+def test_mix_of_many_sources(spark):
+    table = spark.range(3000).select(F.col("id").alias("doc_id"), (F.col("id") % 1500).cast("string").alias("source"))
+    placed = mixing.mix_sources(table, mixing.balanced_weights(table), block_rows=1).collect()
+    assert len({(r.mix_slot, r.mix_place) for r in placed}) == 3000
+
+
 def test_languages_on_held_out_texts(spark, nothing):
     words = {"aa": "the of and that with from this have", "bb": "der die und nicht ein mit sich auf", "cc": "que los para una por con como más"}
     rng = random.Random(3)

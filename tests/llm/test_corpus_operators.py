@@ -211,6 +211,17 @@ def test_strict_personal_data_equals_plain_patterns(spark, nothing):
     assert personal_data.find_personal_data(nothing, personal_data.fit_spans(nothing)).collect() == []
 
 
+def test_loose_personal_data_is_added():
+    # Made-up people: the phone numbers are fictional and the card number is the usual test value.
+    texts = [f"call +1 (555) 555-01{i % 100:02} or mail a{i}@example.com, card 4111 1111 1111 1111, thanks" for i in range(600)]
+    model = personal_data.train_span_model(texts)
+    added = lambda text: [text[s:e] for _, s, e in model.added(text, personal_data.strict_spans(text))]
+    for loose in ("(555) 010-1234", "555-010-1234", "name(at)example.org", "4111.1111.1111.1111"):
+        assert added(f"call or mail {loose}, thanks") == [loose]
+    for harmless in ("2024-03-15", "2024-1234567", "4111.1111.1111.1112"):
+        assert added(f"call or mail {harmless}, thanks") == []
+
+
 def test_secrets(spark, nothing):
     forest = secrets.SecretForest(secrets.seed_findings(spark))
     value = hashlib.sha256(b"made up for this test").hexdigest()[:40]

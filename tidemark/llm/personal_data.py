@@ -4,12 +4,14 @@ Strict patterns find well-formed spans, which are always reported.  Loose
 generators propose further, overlapping spans such as numbers in unusual
 groups or spelled-out mail addresses.  Gradient-boosted trees judge those by
 their format and context, and spans above a calibrated threshold are added.
-The trees learn from what the strict patterns and their checks confirm or
-turn down in a bounded sample of the texts.
+The trees learn from a bounded sample of the texts, in which confirmed spans are
+rewritten into forms that the strict patterns miss, or replaced by dates, order
+numbers and card numbers that fail their check.
 """
 
 from __future__ import annotations
 
+import random
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -38,6 +40,7 @@ _DIALLED = re.compile(r"\+[0-9]{1,3}[ -]?\(?[0-9]{2,4}\)?(?:[ .-]?[0-9]{2,4}){2,
 _LOOSE_MAIL = re.compile(r"(?:@|\(at\)|\[at\])[A-Za-z0-9-]+")
 _DOTTED = re.compile(r"[A-Za-z0-9.-]*")
 _CONTEXT = re.compile(r"mail|contact|phone|tel|call|mobile|fax|card|visa|account|ip|host|server|id|ref|no\b", re.IGNORECASE)
+_DATE = re.compile(r"(?:19|20)[0-9]{2}([-./])[01]?[0-9]\1[0-3]?[0-9]|[0-3]?[0-9]([-./])[01]?[0-9]\2(?:19|20)[0-9]{2}")
 _DOUBLED = [0, 2, 4, 6, 8, 1, 3, 5, 7, 9]  # digit sums of doubled digits
 
 
@@ -107,7 +110,8 @@ def features(text: str, kind: str, start: int, end: int) -> list[float]:
             max(map(len, groups), default=0), min(map(len, groups), default=0),
             span.count(" "), span.count("."), span.count("-"), span.count("("), float(span[:1] == "+"), span.count("@"),
             float(before[-1:].isalnum()), float(after[:1].isalnum()), float(before[-1:] in "/=_#"),
-            float(bool(_CONTEXT.search(before))), float(sum(map(str.isdigit, before + after)))]
+            float(bool(_CONTEXT.search(before))), float(sum(map(str.isdigit, before + after))),
+            float(len(digits := _digits(span)) >= 13 and passes_luhn(digits))]
 
 
 @dataclass
@@ -129,15 +133,60 @@ class SpanModel:
         return out
 
 
+def _loosened(kind: str, span: str, rng: random.Random) -> str:
+    """The same data in a form that the strict patterns miss; an IP address has none."""
+    digits = _digits(span)
+    if kind == "email":
+        return span.replace("@", rng.choice(("(at)", "[at]")))
+    if kind == "card":
+        return rng.choice((".", "/", "_", "  ")).join(digits[i:i + 4] for i in range(0, len(digits), 4))
+    if kind == "phone":
+        area, office, line = digits[-10:-7], digits[-7:-4], digits[-4:]
+        return rng.choice((f"({area}) {office}-{line}", f"{area}-{office}-{line}", f"{area}.{office}.{line}", f"{area} {office} {line}"))
+    return span
+
+
+def _harmless(rng: random.Random) -> str:
+    """A date, an order number, or a card number that fails its check."""
+    number = lambda n: "".join(rng.choices("0123456789", k=n))
+    year, month, day = rng.randint(1990, 2035), rng.randint(1, 12), rng.randint(1, 28)
+    card = number(16)
+    card = card[:-1] + str((int(card[-1]) + passes_luhn(card)) % 10)
+    return rng.choice((f"{year}-{month:02}-{day:02}", f"{day:02}.{month:02}.{year}", f"{year}-{number(7)}", number(rng.randint(7, 12)),
+                       f"{number(3)}-{number(7)}-{number(7)}", card, rng.choice(".-/ ").join(card[i:i + 4] for i in range(0, 16, 4))))
+
+
+def practice_text(text: str, rng: random.Random) -> tuple[str, list[tuple[str, int, int]], list[Span]]:
+    """The text with its strict spans rewritten or replaced, the personal data in it, and all changed places."""
+    pieces, personal, changed, done, size = [], [], [], 0, 0
+    for start, end, kind in sorted((*span, kind) for kind, spans in strict_spans(text).items() for span in spans):
+        if start < done:
+            continue
+        kept = rng.random() < 0.6
+        new = _loosened(kind, text[start:end], rng) if kept else _harmless(rng)
+        size += start - done
+        pieces += [text[done:start], new]
+        if kept:
+            personal.append((kind, size, size + len(new)))
+        changed.append((size, size + len(new)))
+        size, done = size + len(new), end
+    return "".join([*pieces, text[done:]]), personal, changed
+
+
 def train_span_model(texts: list[str], precision: float = 0.98) -> SpanModel:
-    """Learns which loose candidates are strict spans; every fourth text sets the threshold."""
+    """Learns which loose candidates are personal data; every fourth text sets the threshold.
+
+    Of the texts' other numbers only dates count as harmless, since the rest may be personal data.
+    """
     x, y, held = [], [], []
-    for i, text in enumerate(texts):
-        strict = {(kind, *span) for kind, spans in strict_spans(text).items() for span in spans}
+    for i, original in enumerate(texts):
+        text, personal, changed = practice_text(original or "", random.Random(i))
         for candidate in candidates(text):
-            x.append(features(text, *candidate))
-            y.append(candidate in strict)
-            held.append(i % 4 == 3)
+            _, start, end = candidate
+            if any(s < end and start < e for s, e in changed) or _DATE.fullmatch(text, start, end):
+                x.append(features(text, *candidate))
+                y.append(candidate in personal)
+                held.append(i % 4 == 3)
     if not x:
         return SpanModel(BoostedTrees(), 1.1)
     x, y, held = np.array(x), np.array(y, float), np.array(held)

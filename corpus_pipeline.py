@@ -23,13 +23,16 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group whose sets of five-word shingles are alike by 0.8 or more.
 
-    Rows with equal ids count as one document.  Rows without an id are only
-    freed of equal texts among themselves.
+    Rows are told apart by a key of their own, so equal and null ids do no
+    harm.  Of rows without any word, one is kept for each id.
     """
-    groups = near_duplicates.near_duplicate_groups(docs.where("doc_id IS NOT NULL"), shingle_words=5, percent=80)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.where("doc_id IS NULL").dropDuplicates(["text"])).select(docs.columns)
+    folder = run_dir(spark, "keyed")
+    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(folder)
+    keyed = spark.read.parquet(folder)
+    groups = near_duplicates.near_duplicate_groups(keyed, shingle_words=5, percent=80, id_column="row_key")
+    blank = groups.where("n_shingles = 0").join(keyed.select("row_key", "doc_id"), "row_key").groupBy("doc_id").agg(F.min("row_key").alias("row_key"))
+    kept = groups.where("n_shingles > 0 AND row_key = component_id").select("row_key").unionByName(blank.select("row_key"))
+    return keyed.join(kept, "row_key", "left_semi").select(docs.columns)
 
 
 def free_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

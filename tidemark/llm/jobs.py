@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import (decontamination, fingerprints, languages, mixing, near_duplicates, personal_data,
-                          repeated_passages, secrets, tokens, urls)
+from tidemark.llm import (conversation_trie, decontamination, divergence, fingerprints, languages, mixing, near_duplicates,
+                          personal_data, prefix_encoding, repeated_passages, secrets, tokens, urls)
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -125,3 +125,33 @@ def texts_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
     """Per document: its words, how many stand in passages that repeat anywhere, and a digest of the rest."""
     found = repeated_passages.without_repeated_passages(_table(spark, tables, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def source_divergence(spark: SparkSession, tables: str) -> DataFrame:
+    """How far apart the sources of each language are in their use of words, and the 50 words that each source overuses most."""
+    return divergence.audit_sources(_table(spark, tables, "documents"), min_documents=30, smoothing=5, top_terms=50)
+
+
+def conversation_prefixes(spark: SparkSession, tables: str) -> DataFrame:
+    """The prefix trie of conversations, with the text that shared prompts save.
+
+    The conversations get their openings from a template first: of every
+    hundred, each takes up to five first turns of the lowest-numbered one.
+    """
+    own = conversation_trie.ordered_turns(_table(spark, tables, "conversations"))
+    opening = F.pmod(F.crc32(F.col("conv_id").cast("string")), F.lit(6)).cast("int")
+    return conversation_trie.prefix_trie(conversation_trie.with_template_openings(own, F.col("conv_id") - F.col("conv_id") % 100, opening))
+
+
+def encoded_texts(spark: SparkSession, tables: str, tokenizer: str | None = None) -> DataFrame:
+    """Per document: the number of tokens, and digests of the token ids and of the text decoded from them.
+
+    ``tokenizer`` is a ``tokenizer.json`` file on the driver, by default
+    ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names.
+    """
+    with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        config = file.read()
+    decoded = prefix_encoding.decode_ids(prefix_encoding.encode_texts(_table(spark, tables, "documents"), config), config)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -1,28 +1,72 @@
-"""Lenient JSON access built on Spark's Variant type.
+"""Lenient JSON access built on Spark's Variant type, with every digit kept.
 
 Messages are parsed once with ``try_parse_json``; fields are then read from the
-binary Variant.  Variant keeps decimal numbers exactly (up to 38 digits), which
-``from_json``/``get_json_object`` do not: they round through a double.
+binary Variant.  Variant keeps plain decimals of up to 38 digits exactly, but
+rounds longer numbers and all with an exponent through a double.  The rare
+texts that hold such a number are rewritten first: ``1e-15`` becomes a plain
+decimal, and a number that is too long becomes a marked string, which the
+functions here read and write as the number it is.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_OBJECT_START = r"^\s*\{"
 _NUMERIC_KIND = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL\(.*\))$"
+# Chosen anew by each session, so no message can hold them.
+_END, _NUMBER = uuid.uuid4().hex, uuid.uuid4().hex + ":"
+_LONGEST_EXPONENT = 10_000
+
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_STRICT_NUMBER = (r"(?<![\w.+-])-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?(?![\w.+-]|\s*+:)")
+_TOKENS = rf'(?s){_STRING}|{_STRICT_NUMBER}|[^"0-9-]++|.'
+_MAY_ROUND = r"[:,\[\s]-?(?:[0-9.]{38}|[0-9.]++[eE][+-]?[0-9])"
+_ROUNDS = r"^-?(?:[0-9.]{38}|[0-9.]++[eE])"
+
+
+def plain_decimal(number: Column) -> Column:
+    """A JSON number's text without exponent and needless zeros: ``1.50e-3`` gives ``0.0015``.
+
+    An exponent beyond 10,000 stays as written.
+    """
+    part = lambda i: F.regexp_extract(number, r"^-?([0-9]+)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]+))?\z", i)
+    exponent = F.when(part(3) == "", F.lit(0)).otherwise(part(3).try_cast("int"))
+    digits, point = F.concat(part(1), part(2)), F.length(part(1)) + exponent
+    zeros = lambda n: F.repeat(F.lit("0"), F.greatest(n, F.lit(0)))
+    whole = F.concat(F.substring(digits, F.lit(1), F.greatest(point, F.lit(0))), zeros(point - F.length(digits)))
+    fraction = F.concat(zeros(-point), F.substring(digits, F.greatest(point, F.lit(0)) + 1, F.length(digits)))
+    text = F.regexp_replace(F.concat(F.regexp_replace(whole, "^0+", ""), F.lit("."), fraction), r"\.?0*\z", "")
+    full = F.when(text == "", "0").otherwise(F.concat(F.when(number.startswith("-"), "-").otherwise(""),
+                                                      F.when(text.startswith("."), "0").otherwise(""), text))
+    return F.when(F.abs(exponent) <= _LONGEST_EXPONENT, full).otherwise(number)
+
+
+def _without_rounding(text: Column) -> Column:
+    """JSON text in which every number that Variant would round is written in a way that it keeps."""
+
+    def exact(token: Column) -> Column:
+        plain = plain_decimal(token)
+        # The point tells a number written with an exponent from an integer.
+        short = F.concat(plain, F.when(plain.contains("."), "").otherwise(".0"))
+        marked = F.concat(F.lit(f'"{_NUMBER}'), plain, F.lit('"'))
+        return F.when(~token.rlike(_ROUNDS), token).when((F.length(plain) < 37) & ~plain.rlike("[eE]"), short).otherwise(marked)
+
+    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_TOKENS), F.lit(0)), exact), "")
 
 
 def parse_object(text: Column) -> Column:
-    """Variant of ``text`` when it is a well-formed JSON object, else null.
+    """Variant of ``text`` when it is a well-formed JSON object and nothing else, else null.
 
     The parser stops behind the first value.  Read as the first element of an
-    array with a known end, text behind the object shows.
+    array whose end cannot be guessed, text behind the object shows.
     """
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
-    alone = (F.try_variant_get(parsed, "$[1]", "string") == "end") & F.try_variant_get(parsed, "$[2]", "string").isNull()
-    return F.when(text.rlike(_OBJECT_START) & alone, F.try_variant_get(parsed, "$[0]", "variant"))
+    kept = F.when(text.rlike(_MAY_ROUND), _without_rounding(text)).otherwise(text)
+    parsed = F.try_parse_json(F.concat(F.lit("["), kept, F.lit(f',"{_END}"]')))
+    alone = F.try_variant_get(parsed, "$[1]", "string") == _END
+    return F.when(F.ltrim(text, F.lit(" \t\r\n")).startswith("{") & alone, F.try_variant_get(parsed, "$[0]", "variant"))
 
 
 def member(obj: Column, name: str) -> Column:
@@ -44,12 +88,20 @@ def text(value: Column) -> Column:
     return F.try_variant_get(value, "$", "string")
 
 
+def string_text(value: Column) -> Column:
+    """The text of a JSON string; null for anything else."""
+    t = text(value)
+    return F.when((kind(value) == "STRING") & ~t.startswith(_NUMBER), t)
+
+
+def _unmarked(t: Column) -> Column:
+    return F.when(t.startswith(_NUMBER), F.substring(t, len(_NUMBER) + 1, 2**31 - 1)).otherwise(t)
+
+
 def scalar_text(value: Column) -> Column:
     """Strings as given and numbers as their decimal text; null for anything else."""
     k = kind(value)
-    exact = F.regexp_replace(F.try_variant_get(value, "$", "decimal(38,12)").cast("string"), r"\.?0*$", "")
-    return (F.when(k.isin("DOUBLE", "FLOAT") & (text(value).contains("E")), F.coalesce(exact, text(value)))
-            .when((k == "STRING") | k.rlike(_NUMERIC_KIND), text(value)))
+    return F.when((k == "STRING") | k.rlike(_NUMERIC_KIND), _unmarked(text(value)))
 
 
 def object_or_embedded(value: Column) -> Column:
@@ -73,11 +125,17 @@ def integer_or_digits(value: Column) -> Column:
 def number_or_numeric(value: Column) -> Column:
     """DOUBLE of a JSON number or of a numeric string; null otherwise."""
     k = kind(value)
-    t = text(value)
+    t = _unmarked(text(value))
     ok = k.rlike(_NUMERIC_KIND) | ((k == "STRING") & t.rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"))
     return F.when(ok, t.try_cast("double"))
 
 
 def json_text(value: Column) -> Column:
-    """JSON text of a Variant value; null for an absent member or JSON null."""
-    return F.when(value.isNotNull() & ~F.is_variant_null(value), F.to_json(value))
+    """JSON text of a Variant value; null for an absent member or JSON null.
+
+    Members come in order of their names and numbers without needless zeros,
+    so values that are equal as JSON have equal texts.
+    """
+    written = F.to_json(value)
+    exact = F.when(written.contains(_NUMBER), F.regexp_replace(written, f'"{_NUMBER}([^"]*)"', "$1")).otherwise(written)
+    return F.when(value.isNotNull() & ~F.is_variant_null(value), exact)

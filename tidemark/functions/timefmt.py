@@ -42,8 +42,3 @@ def local_ms(ms: Column, tz: str) -> Column:
 def batch_of(ms: Column, interval_ms: int) -> Column:
     """Index of the fixed-length micro-batch window holding ``ms``."""
     return floor_div(ms, interval_ms)
-
-
-def date_plus(date_text: Column, days: int | Column) -> Column:
-    """'yyyy-MM-dd' text shifted by a number of days."""
-    return F.date_add(F.to_date(date_text), days).cast("string")

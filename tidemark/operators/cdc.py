@@ -39,8 +39,7 @@ def decode_envelopes(records: DataFrame, topic_prefix: str = TOPIC_PREFIX) -> Da
                                              for m in ("table", "type", "ts", "data")])
     typed = members.select(
         *keep, "_obj", F.col("_data").alias("data"),
-        F.when(J.kind(F.col("_table")) == "STRING", J.text(F.col("_table"))).alias("source_table"),
-        F.when(J.kind(F.col("_type")) == "STRING", J.text(F.col("_type"))).alias("change_type"),
+        J.string_text(F.col("_table")).alias("source_table"), J.string_text(F.col("_type")).alias("change_type"),
         F.when(J.kind(F.col("_ts")) == "BIGINT", J.text(F.col("_ts")).try_cast("bigint")).alias("_ts_s"))
     reason = F.when(F.col("_obj").isNull(), "bad_json").when(F.col("source_table").isNull(), "missing_table")
     arrival_ms = T.epoch_ms(F.col("timestamp"))

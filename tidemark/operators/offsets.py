@@ -40,12 +40,27 @@ def replay_from(log: DataFrame, commits: DataFrame, topic: str, group_id: str) -
     The log is filtered by position before archive copies are removed, so
     only the rows that are left reach the shuffle.
     """
-    saved = (latest_positions(commits)
-             .where((F.col("topic") == topic) & (F.col("group_id") == group_id))
-             .select("partition", F.col("until_offset").alias("start")))
-    unread = (log.select("topic", "partition", "offset", "timestamp", "value").join(saved, "partition", "left")
-              .where(F.col("offset") >= F.coalesce(F.col("start"), F.lit(0))).drop("start"))
-    return distinct_messages(unread).select("partition", "offset", "timestamp", "value")
+    rows = unread(log.select("topic", "partition", "offset", "timestamp", "value"), saved_positions(commits, topic, group_id))
+    return distinct_messages(rows).select("partition", "offset", "timestamp", "value")
+
+
+def saved_positions(commits: DataFrame, topic: str, group_id: str) -> DataFrame:
+    """(partition, until_offset): where a consumer group reads on in each partition of a topic."""
+    return (latest_positions(commits).where((F.col("topic") == topic) & (F.col("group_id") == group_id))
+            .select("partition", "until_offset"))
+
+
+def unread(log: DataFrame, positions: DataFrame) -> DataFrame:
+    """Rows of a batch or stream at or past the position of their partition; without a position, all of them."""
+    starts = positions.select("partition", F.col("until_offset").alias("_start"))
+    return (log.join(starts, "partition", "left").where(F.col("offset") >= F.coalesce("_start", F.lit(0)))
+            .select(*log.columns))
+
+
+def positions_after(positions: DataFrame, rows: DataFrame) -> DataFrame:
+    """``positions`` once ``rows`` are read; partitions without new rows keep theirs."""
+    read = rows.groupBy("partition").agg((F.max("offset") + 1).alias("until_offset"))
+    return positions.unionByName(read).groupBy("partition").agg(F.max("until_offset").alias("until_offset"))
 
 
 def log_ends(logs: dict[str, DataFrame]) -> DataFrame:

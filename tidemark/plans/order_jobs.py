@@ -29,7 +29,7 @@ def decode_order_changes(changes: DataFrame) -> DataFrame:
 def current_orders(changes: DataFrame) -> DataFrame:
     """The latest non-deleted image of each order, typed."""
     state = C.current_state(changes).where(F.col("topic") == O.ORDER_TOPIC)
-    return O.typed_orders(state.select(F.try_parse_json("value").alias("data")), keep=())
+    return O.typed_orders(state.select(J.parse_object(F.col("value")).alias("data")), keep=())
 
 
 def order_decode(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,13 +11,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
                      max_records_per_file: int = 5_000_000) -> None:
-    """Replace the partitions of ``path`` that ``df`` holds rows for."""
-    (df.write.mode("overwrite")
+    """Replace the partitions of ``path`` that ``df`` holds rows for.
+
+    Rows are brought together by partition first, so that not every task
+    writes a small file for every partition; adaptive execution splits a
+    partition that is too large for one task.
+    """
+    (df.hint("rebalance", *[F.col(c) for c in partition_by]).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .option("maxRecordsPerFile", str(max_records_per_file))
      .partitionBy(*partition_by).parquet(path))
@@ -27,7 +32,7 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     """Write (or fully replace) a table."""
     writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = df.hint("rebalance", *[F.col(c) for c in partition_by]).write.mode("overwrite").partitionBy(*partition_by)
     writer.parquet(path)
 
 
@@ -36,14 +41,3 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> Data
     partition values, so text such as dates or trailing spaces stays text)."""
     return (spark.read.schema(schema).option("basePath", path).parquet(path)
             .select(*[f.name for f in schema.fields]))
-
-
-def with_load_id(df: DataFrame, load_id: int) -> DataFrame:
-    return df.withColumn("batch_id", F.lit(load_id).cast("bigint"))
-
-
-def schema_with(df_schema: StructType, *extra: StructField) -> StructType:
-    return StructType(list(df_schema.fields) + list(extra))
-
-
-BATCH_FIELD = StructField("batch_id", LongType())

@@ -6,6 +6,8 @@ operator downstream is indifferent to where records come from.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,6 +51,17 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
     return stream_archive(spark, f"{tables_dir.rstrip('/')}/{name}.parque[t]", max_files_per_trigger)
 
 
+def starting_offsets(positions: DataFrame, topic: str, n_partitions: int) -> str:
+    """Saved positions as the ``startingOffsets`` of a Kafka subscription.
+
+    Kafka wants every partition of the topic named; those without a position
+    start at the beginning.
+    """
+    offsets = {str(p): -2 for p in range(n_partitions)}  # -2 stands for the earliest offset
+    offsets |= {str(r.partition): r.until_offset for r in positions.collect()}  # one row for each topic partition
+    return json.dumps({topic: offsets})
+
+
 def kafka_options(bootstrap_servers: str, topic: str, group_id: str | None = None,
                   starting_offsets: str = "latest") -> dict[str, str]:
     """Options of a Kafka subscription: one topic, string payloads, no auto-commit.

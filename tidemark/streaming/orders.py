@@ -37,7 +37,6 @@ class OrderWideJob:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         tag = F.lit(batch_id).cast("bigint").alias("batch_id")
-        batch = batch
         decoded = C.decode_envelopes(batch).persist()
         try:
             routed = C.routed_from(decoded)

@@ -109,7 +109,7 @@ def keyed_changes(records: DataFrame) -> DataFrame:
     """Valid changes whose data is an object with an integer id, with arrival order."""
     rows = _valid(records).where(J.is_object(F.col("data")))
     rid = J.integer_or_digits(J.member(F.col("data"), "id"))
-    return rows.select("partition", "offset", "batch_id", F.col("target_topic").alias("route"),
+    return rows.select("partition", "offset", "timestamp", "batch_id", F.col("target_topic").alias("route"),
                        rid.alias("id"), "change_type",
                        J.json_text(F.col("data")).alias("value")).where(F.col("id").isNotNull())
 
@@ -133,7 +133,12 @@ def hot_rows(records: DataFrame, k: int = 10) -> DataFrame:
 
 
 def current_state(records: DataFrame) -> DataFrame:
-    """Latest image of each source row per topic; a final delete removes the row.
+    """Latest image of each source row per topic; a final delete removes the row."""
+    return current_rows(records).select("topic", "id", "value")
+
+
+def current_rows(records: DataFrame) -> DataFrame:
+    """``current_state`` with the place (partition, offset) of the message that gave each image.
 
     The last change per (topic, id) is an aggregate, so a row updated very
     often is reduced map-side before the shuffle.
@@ -141,7 +146,7 @@ def current_state(records: DataFrame) -> DataFrame:
     last = last_per_key(keyed_changes(records), ["route", "id"], ["batch_id", "offset", "partition"],
                         ["route", "id", "batch_id", "offset", "partition", "change_type", "value"])
     return (last.where(F.coalesce(F.col("change_type"), F.lit("")) != "delete")
-            .select(F.col("route").alias("topic"), "id", "value"))
+            .select(F.col("route").alias("topic"), "id", "value", "partition", "offset"))
 
 
 def capture_lag(records: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -14,6 +14,9 @@ first failing reason:
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+from types import MappingProxyType
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +40,8 @@ def _event_ms(ts: Column) -> Column:
 
 def decode_startups(records: DataFrame, tz: str | None = None,
                     batch_interval_ms: int = BATCH_INTERVAL_MS,
-                    fields: tuple[str, ...] = DEVICE_FIELDS, with_value: bool = True) -> DataFrame:
+                    fields: tuple[str, ...] = DEVICE_FIELDS, with_value: bool = True,
+                    also: Mapping[str, Callable[[Column], Column]] = MappingProxyType({})) -> DataFrame:
     """Decode every record; invalid ones keep a ``reject_reason``.
 
     ``dt``/``hr`` are the event date and hour of ``ts`` in UTC, or in zone
@@ -50,7 +54,7 @@ def decode_startups(records: DataFrame, tz: str | None = None,
     such work).  ``fields`` names the device fields to extract (``mid`` is
     always extracted, for validation) and ``with_value`` keeps the raw value;
     the fence computes every column it carries, so queries ask for only what
-    they use.
+    they use.  ``also`` adds columns worked out from the whole parsed message.
     """
     fields = ("mid", *[f for f in fields if f != "mid"])
     keep = ["topic", "partition", "offset", "timestamp"] + (["value"] if with_value else [])
@@ -63,14 +67,15 @@ def decode_startups(records: DataFrame, tz: str | None = None,
                              *[J.member(F.col("_c"), f).alias(f"_{f}") for f in fields])
     flat = extracted.select(*keep, "_obj", "_c",
                          F.when(F.col("_ms") <= F.lit(T.MAX_EPOCH_MS), F.col("_ms")).alias("ts"),
-                         *[J.scalar_text(F.col(f"_{f}")).alias(f) for f in fields])
+                         *[J.scalar_text(F.col(f"_{f}")).alias(f) for f in fields],
+                         *[read(F.col("_obj")).alias(name) for name, read in also.items()])
     reason = (F.when(F.col("_obj").isNull(), "bad_json")
               .when(F.col("ts").isNull(), "bad_ts")
               .when(F.col("_c").isNull(), "missing_common")
               .when(F.coalesce(F.col("mid"), F.lit("")) == "", "missing_mid"))
     arrival_ms = T.epoch_ms(F.col("timestamp"))
     wall_ms = T.local_ms(F.col("ts"), tz) if tz else F.col("ts")
-    return computed_once(flat.select(*keep, "ts", reason.alias("reject_reason"), *fields,
+    return computed_once(flat.select(*keep, "ts", reason.alias("reject_reason"), *fields, *also,
                                      T.batch_of(arrival_ms, batch_interval_ms).alias("batch_id"),
                                      T.utc_date(arrival_ms).alias("proc_date"),
                                      T.utc_date(wall_ms).alias("dt"),

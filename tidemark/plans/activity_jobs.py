@@ -9,11 +9,17 @@ return what was written.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.config import prepare_session, run_dir
+from tidemark.functions import jsonval as J
 from tidemark.operators import activity as A
 from tidemark.operators import startup as S
+from tidemark.operators.keyed import distinct_messages
+from tidemark.operators.ranks import value_at_share
 from tidemark.operators.sketches import approx_daily_devices, approx_rolling_devices, heavy_devices
+from tidemark.plans.cdc_jobs import change_log
+from tidemark.plans.order_jobs import current_orders
 from tidemark.schemas import STARTUP_COLUMNS
 from tidemark.sinks.tables import read_partitioned, write_partitions
 from tidemark.sources.archive import read_archive, read_table
@@ -178,3 +184,42 @@ def province_daily_active(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily active devices per province of the area code of each device's first start-up."""
     provinces = read_table(spark, tables_dir, "base_province")
     return A.daily_by_province(_first_rows(spark, tables_dir), provinces)
+
+
+def release_health_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed and slow starts of each app version per day, to judge a release.
+
+    Starts are first summed per device, so a version that most rows have is
+    counted in parts.
+    """
+    also = {"failed": lambda o: J.member(o, "err").isNotNull() & ~F.is_variant_null(J.member(o, "err")),
+            "loading_ms": lambda o: J.integer_or_digits(F.try_variant_get(o, "$.start.loading_time", "variant"))}
+    decoded = S.decode_startups(_log(spark, tables_dir), fields=("mid", "vc"), with_value=False, also=also)
+    starts = distinct_messages(decoded.where(F.col("reject_reason").isNull())
+                               .select("topic", "partition", "offset", "dt", "vc", "mid", "failed", "loading_ms")).checkpoint()
+    devices = starts.groupBy("dt", "vc", "mid").agg(F.count(F.lit(1)).alias("n"), F.count_if("failed").alias("failed"))
+    health = devices.groupBy("dt", "vc").agg(
+        F.sum("n").alias("starts"), F.sum("failed").alias("failed_starts"), F.count(F.lit(1)).alias("devices"),
+        F.count_if(F.col("failed") > 0).alias("failed_devices"))
+    slow = value_at_share(starts, ["dt", "vc"], "loading_ms", 95).withColumnsRenamed({"dt": "_dt", "vc": "_vc"})
+    return health.join(slow, (F.col("dt") == F.col("_dt")) & F.col("vc").eqNullSafe(F.col("_vc")), "left").select(
+        "dt", "vc", "starts", "failed_starts", "devices", "failed_devices", (F.col("failed_starts") / F.col("starts")).alias("error_rate"),
+        F.col("loading_ms").alias("p95_loading_ms"))
+
+
+def active_buyer_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, how many signed-in active users also placed an order.
+
+    Both logs become rows of (day, user, which log), so one aggregation finds
+    active users, buyers and their overlap.
+    """
+    user = F.when(F.col("uid").rlike(r"^[0-9]+\z"), F.col("uid").try_cast("bigint"))
+    active = S.valid_startups(_log(spark, tables_dir), dedup=False, fields=("mid", "uid"), columns=("dt", "uid")).select(
+        "dt", user.alias("user_id"), F.lit(True).alias("active"), F.lit(False).alias("bought"))
+    bought = current_orders(change_log(spark, tables_dir)).select(
+        F.col("create_date").alias("dt"), "user_id", F.lit(False).alias("active"), F.lit(True).alias("bought"))
+    users = (active.unionByName(bought).where("dt IS NOT NULL AND user_id IS NOT NULL").groupBy("dt", "user_id")
+             .agg(F.bool_or("active").alias("active"), F.bool_or("bought").alias("bought")))
+    days = users.groupBy("dt").agg(F.count_if("active").alias("active_users"), F.count_if("bought").alias("buyers"),
+                                   F.count_if(F.col("active") & F.col("bought")).alias("active_buyers"))
+    return days.withColumn("conversion", F.when(F.col("active_users") > 0, F.col("active_buyers") / F.col("active_users")))

@@ -5,6 +5,8 @@ under their own names (``startup_log``, ...).  The test-suite runs them next to
 the Spark jobs and compares the results row for row.
 """
 
+from tidemark.plans.cdc_sql import ORDERS_CTE
+
 # Valid start-up messages, decoded; one row per (topic, partition, offset).
 VALID_STARTUPS_CTE = r"""
 msgs AS (
@@ -217,3 +219,55 @@ LEFT JOIN (SELECT area_code, min(id) AS id, arg_min(name, id) AS name FROM base_
            WHERE area_code IS NOT NULL GROUP BY area_code) p ON f.ar = p.area_code
 GROUP BY ALL
 """
+
+RELEASE_HEALTH_SQL = "WITH " + VALID_STARTUPS_CTE + r""",
+starts AS (
+  SELECT v.dt, v.vc, v.mid, coalesce(json_type(j, '$.err') <> 'NULL', false) AS failed,
+    CASE WHEN json_type(j, '$.start.loading_time') IN ('UBIGINT', 'BIGINT')
+              OR (json_type(j, '$.start.loading_time') = 'VARCHAR' AND regexp_full_match(j ->> '$.start.loading_time', '[0-9]+'))
+         THEN TRY_CAST(j ->> '$.start.loading_time' AS BIGINT) END AS loading_ms
+  FROM valid v JOIN decoded d USING ("partition", "offset")
+),
+slow AS (
+  SELECT dt, vc, min(loading_ms) AS p95 FROM (
+    SELECT dt, vc, loading_ms, row_number() OVER w AS place, count(*) OVER (PARTITION BY dt, vc) AS n
+    FROM starts WHERE loading_ms IS NOT NULL WINDOW w AS (PARTITION BY dt, vc ORDER BY loading_ms))
+  WHERE 100 * place >= 95 * n GROUP BY dt, vc
+)
+SELECT s.dt, s.vc, count(*) AS starts, count(*) FILTER (failed) AS failed_starts, count(DISTINCT mid) AS devices,
+  count(DISTINCT mid) FILTER (failed) AS failed_devices, count(*) FILTER (failed) / count(*) AS error_rate, any_value(p95) AS p95_loading_ms
+FROM starts s LEFT JOIN slow p ON s.dt = p.dt AND s.vc IS NOT DISTINCT FROM p.vc
+GROUP BY s.dt, s.vc
+"""
+
+BUYERS_AMONG_ACTIVE_USERS_SQL = """
+WITH active AS (
+  WITH """ + VALID_STARTUPS_CTE + """
+  SELECT DISTINCT dt, TRY_CAST(uid AS BIGINT) AS user_id FROM valid
+  WHERE regexp_full_match(uid, '[0-9]+') AND TRY_CAST(uid AS BIGINT) IS NOT NULL
+),
+bought AS (
+  WITH """ + ORDERS_CTE + """
+  SELECT DISTINCT create_date AS dt, user_id FROM latest WHERE create_date IS NOT NULL AND user_id IS NOT NULL
+)
+SELECT dt, count(a.user_id) AS active_users, count(b.user_id) AS buyers,
+  count(*) FILTER (a.user_id = b.user_id) AS active_buyers,
+  CASE WHEN count(a.user_id) > 0 THEN count(*) FILTER (a.user_id = b.user_id) / count(a.user_id) END AS conversion
+FROM (SELECT *, user_id AS u FROM active) a FULL JOIN (SELECT *, user_id AS u FROM bought) b USING (dt, u)
+GROUP BY dt
+"""
+
+# Each start-up with whether it is over 24 hours behind the largest event time of earlier three-second batches.
+_LATENESS_CTE = VALID_STARTUPS_CTE + """,
+timed AS (
+  SELECT *, coalesce(ts < max(ts) OVER (ORDER BY batch_id RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 86400000, false) AS late
+  FROM valid
+)
+"""
+
+LATE_STARTUPS_PER_DAY_SQL = "WITH " + _LATENESS_CTE + "SELECT dt, count(*) AS late_rows FROM timed WHERE late GROUP BY dt"
+
+FIRST_DOCUMENTS_IN_TIME_SQL = "WITH " + _LATENESS_CTE + """
+SELECT 'dau_info_' || dt AS index_name, mid AS doc_id, mid, uid, ar, ch, vc, dt, hr, mi, ts FROM timed WHERE NOT late
+QUALIFY row_number() OVER (PARTITION BY dt, mid ORDER BY batch_id, "offset", "partition") = 1
+"""

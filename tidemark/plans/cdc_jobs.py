@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.config import prepare_session, run_dir
 from tidemark.operators import cdc as C
+from tidemark.operators.history import row_history
 from tidemark.sinks.tables import read_partitioned, write_partitions
 from tidemark.sources.archive import read_archive
 
@@ -57,6 +58,14 @@ def cdc_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_partitioned(spark, path, state.schema)
 
 
+def cdc_row_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every version that a source row had, per topic, with the period in which it held."""
+    history = row_history(change_log(spark, tables_dir))
+    path = run_dir(spark, "row_history")
+    write_partitions(history, path, ["topic"])
+    return read_partitioned(spark, path, history.schema)
+
+
 def change_capture_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How long changes take from commit to the change topic, per topic and day."""
     return C.capture_lag(change_log(spark, tables_dir))

@@ -209,3 +209,67 @@ FROM user_info GROUP BY ALL
 CURRENT_ORDERS_PER_DAY_AND_STATUS_SQL = _O + """
 SELECT create_date, order_status, count(*) AS orders FROM latest GROUP BY ALL
 """
+
+_INTEGER = "CASE WHEN json_type(data, '$.{0}') IN ('UBIGINT', 'BIGINT') OR (json_type(data, '$.{0}') = 'VARCHAR' AND regexp_full_match(data ->> '{0}', '[0-9]+')) THEN TRY_CAST(data ->> '{0}' AS BIGINT) END"
+_NUMBER = r"CASE WHEN json_type(data, '$.{0}') IN ('UBIGINT', 'BIGINT', 'DOUBLE') OR (json_type(data, '$.{0}') = 'VARCHAR' AND regexp_full_match(data ->> '{0}', '\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')) THEN TRY_CAST(trim(data ->> '{0}') AS DOUBLE) END"
+
+WIDE_ORDER_ITEMS_SQL = _O + """,
+places AS (
+  SELECT id AS order_id, "partition", "offset" FROM (
+    SELECT id, "partition", "offset", change_type FROM keyed WHERE id IS NOT NULL AND topic = 'ODS_ORDER_INFO'
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY batch_id DESC, "offset" DESC, "partition" DESC) = 1
+  ) WHERE change_type IS DISTINCT FROM 'delete'
+),
+wide AS (
+  SELECT l.order_id, o.order_status, o.user_id, o.province_id, o.create_date, o.if_first_order, p.name AS province_name,
+    u.gender AS user_gender, """ + _AGE_GROUP.format(age=_ORDER_AGE) + """ AS user_age_group
+  FROM places l JOIN flagged o USING ("partition", "offset")
+  LEFT JOIN base_province p ON o.province_id = p.id LEFT JOIN user_info u ON o.user_id = u.id
+),
+items AS (
+  SELECT id, """ + _INTEGER.format("order_id") + " AS order_id, " + _INTEGER.format("sku_id") + """ AS sku_id,
+    CASE WHEN json_type(data, '$.sku_name') = 'VARCHAR' THEN data ->> 'sku_name' END AS sku_name,
+    """ + _NUMBER.format("order_price") + " AS order_price, " + _INTEGER.format("sku_num") + """ AS sku_num
+  FROM current_state WHERE topic = 'ODS_ORDER_DETAIL' AND change_type IS DISTINCT FROM 'delete'
+)
+SELECT i.id, i.order_id, sku_id, sku_name, order_price, sku_num, order_status, user_id, province_id, create_date,
+  if_first_order, province_name, user_gender, user_age_group
+FROM items i LEFT JOIN wide USING (order_id)
+"""
+
+PAYMENT_ISSUES_SQL = _O + """,
+paid AS (
+  SELECT order_id, count(*) AS payments, sum(CAST(round(CAST(amount AS DECIMAL(38, 10)), 2) AS DECIMAL(18, 2))) AS paid_amount FROM (
+    SELECT """ + _INTEGER.format("order_id") + " AS order_id, " + _NUMBER.format("total_amount") + """ AS amount
+    FROM current_state WHERE topic = 'ODS_PAYMENT_INFO' AND change_type IS DISTINCT FROM 'delete')
+  GROUP BY order_id
+),
+due AS (
+  SELECT id, order_status, CAST(round(CAST(final_total_amount AS DECIMAL(38, 10)), 2) AS DECIMAL(18, 2)) AS order_amount FROM latest
+)
+SELECT coalesce(order_id, id) AS order_id, order_status, order_amount, coalesce(payments, 0) AS payments,
+  CAST(paid_amount AS DECIMAL(18, 2)) AS paid_amount,
+  CASE WHEN id IS NULL THEN 'unknown_order'
+       WHEN payments IS NULL AND order_status IN ('1002', '1004', '1005', '1006') THEN 'missing_payment'
+       WHEN payments > 0 AND order_status IN ('1001', '1003') THEN 'unexpected_payment'
+       WHEN payments > 0 AND (paid_amount = order_amount) IS NOT TRUE THEN 'amount_differs' END AS issue
+FROM due FULL JOIN paid ON id = order_id
+"""
+
+
+
+def _moment(column: str) -> str:
+    """A 'yyyy-MM-dd HH:mm:ss' text as a moment in UTC; null for any other."""
+    return (f"CASE WHEN regexp_full_match({column}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')"
+            f" THEN try_strptime({column}, '%Y-%m-%d %H:%M:%S') AT TIME ZONE 'UTC' END")
+
+
+ORDER_LIFECYCLES_SQL = _O + """,
+moves AS (SELECT o.*, r.batch_id, r.change_type FROM orders o JOIN routed r USING ("partition", "offset") WHERE o.id IS NOT NULL)
+SELECT id, min(""" + _moment("create_time") + ") AS created_at, " + ", ".join(
+    f"min({_moment('operate_time')}) FILTER (order_status = '{status}') AS {name}" for name, status in
+    [("paid_at", 1002), ("shipped_at", 1004), ("received_at", 1005), ("cancelled_at", 1003), ("refunded_at", 1006)]) + """,
+  arg_max(struct_pack(s := order_status), (batch_id, "offset", "partition")).s AS order_status,
+  arg_max(coalesce(change_type, '') = 'delete', (batch_id, "offset", "partition")) AS deleted
+FROM moves GROUP BY id
+"""

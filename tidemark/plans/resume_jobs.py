@@ -21,10 +21,9 @@ from tidemark.sinks.lasting import LastingTable
 from tidemark.sinks.topics import publish
 from tidemark.sources.archive import read_archive, read_table, stream_table
 from tidemark.streaming.cdc import ChangeRouterJob
-from tidemark.streaming.dau import write_rejects
+from tidemark.streaming.dau import MOST_NAMED_INDEXES, write_rejects
 
 DOCUMENT_SCHEMA = type(INDEX_SCHEMA)([INDEX_SCHEMA[c] for c in DOC_COLUMNS])
-MOST_NAMED_INDEXES = 1000  # days that are looked up by name; with more, the whole index is read
 
 
 def add_new_devices(index: LastingTable, log: DataFrame, quarantine_path: str) -> None:

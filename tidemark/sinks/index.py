@@ -37,12 +37,9 @@ def read_index(spark: SparkSession, path: str) -> DataFrame:
         .select(*DOC_COLUMNS)
 
 
-def read_keys(spark: SparkSession, path: str, index_names: DataFrame | None = None) -> DataFrame:
-    """(index_name, doc_id, batch_id) of stored documents, optionally only for some indexes."""
-    raw = read_partitioned(spark, path, INDEX_SCHEMA).select("index_name", "doc_id", "batch_id")
-    if index_names is not None:
-        raw = raw.join(index_names, "index_name", "left_semi")
-    return raw
+def read_keys(spark: SparkSession, path: str) -> DataFrame:
+    """(index_name, doc_id, batch_id) of stored documents."""
+    return read_partitioned(spark, path, INDEX_SCHEMA).select("index_name", "doc_id", "batch_id")
 
 
 def compact(spark: SparkSession, path: str, target: str, index_names: DataFrame | None = None) -> DataFrame:

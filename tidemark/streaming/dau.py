@@ -48,6 +48,22 @@ def read_rejects(spark: SparkSession, path: str) -> DataFrame:
     return rows.dropDuplicates(["partition", "offset"]).select(*QUARANTINE_COLUMNS)
 
 
+MOST_NAMED_INDEXES = 1000
+
+
+def not_written_before(firsts: DataFrame, spark: SparkSession, index_path: str, batch_id: int) -> DataFrame:
+    """Documents whose key no batch before ``batch_id`` has written.
+
+    The days of a batch are few and are named in the query, so that only their
+    folders are listed and read; a batch of more than 1,000 days reads all.
+    """
+    names = [r.index_name for r in firsts.select("index_name").distinct().limit(MOST_NAMED_INDEXES + 1).collect()]
+    keys = read_or_empty(lambda: I.read_keys(spark, index_path), lambda: spark.createDataFrame([], "index_name string, doc_id string, batch_id bigint"))
+    if len(names) <= MOST_NAMED_INDEXES:
+        keys = keys.where(F.col("index_name").isin(names))
+    return firsts.join(keys.where(F.col("batch_id") < batch_id), ["index_name", "doc_id"], "left_anti")
+
+
 class DailyActiveJob:
     """One daily-active streaming job writing under ``root``."""
 
@@ -67,12 +83,7 @@ class DailyActiveJob:
             return D.upserted(valid, "proc_date")
         if self.mode == "by_event":
             return D.upserted(valid, "dt")
-        firsts = D.first_documents(valid)
-        touched = firsts.select("index_name").distinct()
-        earlier = read_or_empty(
-            lambda: I.read_keys(spark, self.index_path, touched).where(F.col("batch_id") < batch_id),
-            lambda: spark.createDataFrame([], "index_name string, doc_id string, batch_id bigint"))
-        return firsts.join(earlier, ["index_name", "doc_id"], "left_anti")
+        return not_written_before(D.first_documents(valid), spark, self.index_path, batch_id)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Handle one micro-batch; safe to repeat with the same id and input."""

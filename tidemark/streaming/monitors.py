@@ -6,7 +6,7 @@
                         (date, device) set is the state.
 ``WatermarkDedupJob``   low-latency daily dedup with bounded state: rows more
                         than the delay behind the event-time watermark are
-                        dropped and old days leave the state.
+                        dropped, and days behind it are read no more.
 ``LateDropJob``         how many rows such a watermark drops, per event date.
 ``OffsetAuditJob``      offset range of every partition read in each batch.
 """
@@ -20,13 +20,14 @@ from pyspark.sql.utils import AnalysisException
 
 from tidemark.functions import timefmt as T
 from tidemark.operators import documents as D
-from tidemark.operators.keyed import last_per_key
+from tidemark.operators.keyed import distinct_messages, last_per_key
+from tidemark.operators.lateness import with_lateness
 from tidemark.operators.startup import decode_startups
 from tidemark.schemas import DOC_COLUMNS
 from tidemark.sinks import index as I
 from tidemark.sinks.positions import POSITION_SCHEMA, save_positions
 from tidemark.sinks.tables import read_partitioned, write_partitions
-from tidemark.streaming.dau import read_rejects, write_rejects
+from tidemark.streaming.dau import not_written_before, read_rejects, write_rejects
 from tidemark.streaming.runner import read_or_empty, run_available, use_rocksdb_state
 
 
@@ -84,79 +85,95 @@ class DailyCountJob:
             .select("dt", "active_devices")
 
 
+CLOCK_VALUE_SCHEMA = StructType([StructField("max_event_ms", LongType())])
+CLOCK_SCHEMA = StructType([*CLOCK_VALUE_SCHEMA.fields, StructField("batch_id", LongType())])
+DROP_SCHEMA = StructType([StructField("dt", StringType()), StructField("late_rows", LongType()),
+                          StructField("batch_id", LongType())])
+
+
+class EventClock:
+    """The largest event time that a stream has seen, kept as one row for each micro-batch.
+
+    A batch reads only the row of the one before it, however long the stream
+    has run.
+    """
+
+    def __init__(self, path: str):
+        self.path = path
+
+    def before(self, spark: SparkSession, batch_id: int) -> int | None:
+        """Largest event time of the batches before ``batch_id``; None before any valid row."""
+        if batch_id == 0:
+            return None
+        try:
+            previous = spark.read.schema(CLOCK_VALUE_SCHEMA).parquet(f"{self.path}/batch_id={batch_id - 1}")
+            return previous.agg(F.max("max_event_ms")).first()[0]
+        except AnalysisException:
+            clock = read_or_empty(lambda: read_partitioned(spark, self.path, CLOCK_SCHEMA),
+                                  lambda: spark.createDataFrame([], CLOCK_SCHEMA))
+            return clock.where(F.col("batch_id") < batch_id).agg(F.max("max_event_ms")).first()[0]
+
+    def save(self, valid: DataFrame, seen: int | None, batch_id: int) -> None:
+        running = F.greatest(F.max("ts"), F.lit(seen).cast("bigint")).alias("max_event_ms")
+        write_partitions(valid.agg(running).withColumn("batch_id", F.lit(batch_id).cast("bigint")), self.path, ["batch_id"])
+
+
 class WatermarkDedupJob:
-    """First start-up per (dt, mid) within a bounded-state event-time watermark."""
+    """First start-up of each device and day, without rows that the watermark leaves behind.
+
+    The documents of earlier batches are the state.  A batch reads only the
+    days its own rows belong to, and rows of older days are dropped as late, so
+    a day is read no more once the watermark has passed it.
+    """
 
-    def __init__(self, root: str, delay: str = "24 hours"):
+    def __init__(self, root: str, delay_ms: int = T.MS_PER_DAY):
         self.root = root.rstrip("/")
-        self.delay = delay
+        self.delay_ms = delay_ms
         self.index_path = f"{self.root}/index"
+        self.clock = EventClock(f"{self.root}/clock")
         self.checkpoint = f"{self.root}/checkpoint"
 
-    def process(self, firsts: DataFrame, batch_id: int) -> None:
-        I.write_batch(D.as_documents(firsts, "dt"), self.index_path, batch_id)
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        valid = decode_startups(batch, with_value=False).where(F.col("reject_reason").isNull()).persist()
+        try:
+            seen = self.clock.before(spark, batch_id)
+            firsts = D.first_documents(with_lateness(valid, self.delay_ms, seen).where(~F.col("late")))
+            I.write_batch(not_written_before(firsts, spark, self.index_path, batch_id), self.index_path, batch_id)
+            self.clock.save(valid, seen, batch_id)
+        finally:
+            valid.unpersist()
 
     def run(self, stream: DataFrame) -> None:
-        use_rocksdb_state(stream.sparkSession)
-        valid = (decode_startups(stream).where(F.col("reject_reason").isNull())
-                 .withColumn("event_time", F.timestamp_millis("ts")))
-        firsts = (valid.withWatermark("event_time", self.delay)
-                  .dropDuplicatesWithinWatermark(["dt", "mid"]))
-        run_available(firsts, self.process, self.checkpoint)
+        run_available(stream, self.process, self.checkpoint)
 
     def documents(self, spark: SparkSession) -> DataFrame:
         return read_or_empty(lambda: I.read_index(spark, self.index_path),
                              lambda: spark.createDataFrame([], I.INDEX_SCHEMA).select(*DOC_COLUMNS))
 
 
-CLOCK_VALUE_SCHEMA = StructType([StructField("max_event_ms", LongType())])
-CLOCK_SCHEMA = StructType([*CLOCK_VALUE_SCHEMA.fields, StructField("batch_id", LongType())])
-DROP_SCHEMA = StructType([StructField("dt", StringType()), StructField("late_rows", LongType()),
-                          StructField("batch_id", LongType())])
-
-
 class LateDropJob:
-    """Rows an event-time watermark of ``delay_ms`` would drop, per event date.
+    """Messages that a watermark of ``delay_ms`` leaves behind, per event date.
 
-    The watermark of batch N is the largest event time of batches before N
-    minus the delay, as in Spark's stateful operators.  Each batch stores the
-    running largest event time (one row, null before any valid row) and its
-    late rows per date, so a batch reads one row of the clock, the previous
-    batch's, however long the stream has run.
+    Archived copies of a message count once in each micro-batch.
     """
 
     def __init__(self, root: str, delay_ms: int = T.MS_PER_DAY):
         self.root = root.rstrip("/")
         self.delay_ms = delay_ms
-        self.clock_path = f"{self.root}/clock"
+        self.clock = EventClock(f"{self.root}/clock")
         self.drops_path = f"{self.root}/drops"
         self.checkpoint = f"{self.root}/checkpoint"
 
-    def _clock_before(self, spark: SparkSession, batch_id: int):
-        """Largest event time of the batches before ``batch_id``, or None."""
-        if batch_id == 0:
-            return None
-        try:
-            previous = spark.read.schema(CLOCK_VALUE_SCHEMA).parquet(f"{self.clock_path}/batch_id={batch_id - 1}")
-            return previous.agg(F.max("max_event_ms")).first()[0]
-        except AnalysisException:
-            clock = read_or_empty(lambda: read_partitioned(spark, self.clock_path, CLOCK_SCHEMA),
-                                  lambda: spark.createDataFrame([], CLOCK_SCHEMA))
-            return clock.where(F.col("batch_id") < batch_id).agg(F.max("max_event_ms")).first()[0]
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        valid = decode_startups(batch, fields=("mid",), with_value=False).where(
-            F.col("reject_reason").isNull()).select("dt", "ts").persist()
+        valid = distinct_messages(decode_startups(batch, fields=("mid",), with_value=False).where(
+            F.col("reject_reason").isNull()).select("topic", "partition", "offset", "dt", "ts", "batch_id")).persist()
         try:
-            seen = self._clock_before(spark, batch_id)
-            tag = F.lit(batch_id).cast("bigint").alias("batch_id")
-            if seen is not None:
-                late = valid.where(F.col("ts") < F.lit(seen - self.delay_ms))
-                write_partitions(late.groupBy("dt").agg(F.count(F.lit(1)).alias("late_rows")).select("*", tag),
-                                 self.drops_path, ["batch_id"])
-            running = F.greatest(F.max("ts"), F.lit(seen).cast("bigint")).alias("max_event_ms")
-            write_partitions(valid.agg(running).select("*", tag), self.clock_path, ["batch_id"])
+            seen = self.clock.before(spark, batch_id)
+            late = with_lateness(valid, self.delay_ms, seen).where("late").groupBy("dt").agg(F.count(F.lit(1)).alias("late_rows"))
+            write_partitions(late.withColumn("batch_id", F.lit(batch_id).cast("bigint")), self.drops_path, ["batch_id"])
+            self.clock.save(valid, seen, batch_id)
         finally:
             valid.unpersist()
 

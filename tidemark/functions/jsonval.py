@@ -11,6 +11,7 @@ functions here read and write as the number it is.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,37 +24,45 @@ _LONGEST_EXPONENT = 10_000
 _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _STRICT_NUMBER = (r"(?<![\w.+-])-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?(?![\w.+-]|\s*+:)")
 _TOKENS = rf'(?s){_STRING}|{_STRICT_NUMBER}|[^"0-9-]++|.'
-_MAY_ROUND = r"[:,\[\s]-?(?:[0-9.]{38}|[0-9.]++[eE][+-]?[0-9])"
+_MAY_ROUND = r"[0-9](?:[eE][+-]?[0-9]|[0-9.]{37})"  # also true for some strings, which are then only read in vain
 _ROUNDS = r"^-?(?:[0-9.]{38}|[0-9.]++[eE])"
 
 
+def _named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that it reads several times; the value's expression then stands in the plan once."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def plain_decimal(number: Column) -> Column:
     """A JSON number's text without exponent and needless zeros: ``1.50e-3`` gives ``0.0015``.
 
     An exponent beyond 10,000 stays as written.
     """
-    part = lambda i: F.regexp_extract(number, r"^-?([0-9]+)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]+))?\z", i)
-    exponent = F.when(part(3) == "", F.lit(0)).otherwise(part(3).try_cast("int"))
-    digits, point = F.concat(part(1), part(2)), F.length(part(1)) + exponent
-    zeros = lambda n: F.repeat(F.lit("0"), F.greatest(n, F.lit(0)))
-    whole = F.concat(F.substring(digits, F.lit(1), F.greatest(point, F.lit(0))), zeros(point - F.length(digits)))
-    fraction = F.concat(zeros(-point), F.substring(digits, F.greatest(point, F.lit(0)) + 1, F.length(digits)))
-    text = F.regexp_replace(F.concat(F.regexp_replace(whole, "^0+", ""), F.lit("."), fraction), r"\.?0*\z", "")
-    full = F.when(text == "", "0").otherwise(F.concat(F.when(number.startswith("-"), "-").otherwise(""),
-                                                      F.when(text.startswith("."), "0").otherwise(""), text))
-    return F.when(F.abs(exponent) <= _LONGEST_EXPONENT, full).otherwise(number)
+    part = lambda i: F.regexp_extract(number, r"^(-?[0-9]+)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]+))?\z", i)
+    exponent = F.when(part(3) == "", 0).otherwise(F.coalesce(part(3).try_cast("int"), F.lit(_LONGEST_EXPONENT + 1)))
+    parts = F.struct(part(1).alias("whole"), part(2).alias("fraction"), exponent.alias("exponent"))
+
+    def moved(x: Column) -> Column:
+        """The digits, filled up with zeros on the side to which the point moves, and the point in its new place."""
+        right, left = F.greatest(x["exponent"], F.lit(0)), F.greatest(-x["exponent"], F.lit(0))
+        digits = F.concat(F.regexp_replace(x["whole"], "[0-9]+", F.concat(F.repeat(F.lit("0"), left), F.ltrim(x["whole"], F.lit("-")))),
+                          x["fraction"], F.repeat(F.lit("0"), right))
+        point = F.length(x["whole"]) + right
+        return F.regexp_replace(F.concat(F.substring(digits, F.lit(1), point), F.lit("."), F.substring(digits, point + 1, F.length(digits))),
+                                r"(?<![0-9.])0+(?=[0-9])|\.?0*\z", "")
+
+    return _named(parts, lambda x: F.when(F.abs(x["exponent"]) <= _LONGEST_EXPONENT, moved(x)).otherwise(number))
 
 
 def _without_rounding(text: Column) -> Column:
     """JSON text in which every number that Variant would round is written in a way that it keeps."""
 
-    def exact(token: Column) -> Column:
-        plain = plain_decimal(token)
+    def written(plain: Column) -> Column:
         # The point tells a number written with an exponent from an integer.
         short = F.concat(plain, F.when(plain.contains("."), "").otherwise(".0"))
-        marked = F.concat(F.lit(f'"{_NUMBER}'), plain, F.lit('"'))
-        return F.when(~token.rlike(_ROUNDS), token).when((F.length(plain) < 37) & ~plain.rlike("[eE]"), short).otherwise(marked)
+        return F.when((F.length(plain) < 37) & ~plain.rlike("[eE]"), short).otherwise(F.concat(F.lit(f'"{_NUMBER}'), plain, F.lit('"')))
 
+    exact = lambda token: F.when(token.rlike(_ROUNDS), _named(plain_decimal(token), written)).otherwise(token)
     return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_TOKENS), F.lit(0)), exact), "")
 
 

@@ -46,6 +46,7 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     arithmetic and do not depend on the session zone; the zone is pinned so
     that timestamp columns render the same everywhere.
     """
+    ship_package(spark)
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")  # of a repeated JSON member, the last value counts
     spark.conf.set("spark.sql.adaptive.enabled", "true")

@@ -7,11 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.config import ship_package
 from tidemark.llm import (conversation_trie, decontamination, divergence, fingerprints, languages, mixing, near_duplicates,
                           personal_data, prefix_encoding, repeated_passages, secrets, tokens, urls)
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
+    ship_package(spark)
     return spark.read.parquet(f"{tables}/{name}.parquet")
 
 

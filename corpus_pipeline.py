@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.config import run_dir
+from tidemark.config import run_dir, ship_package
 from tidemark.llm import decontamination, languages, mixing, near_duplicates, secrets
 
 
@@ -65,6 +65,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The documents in ``sf_dir`` after all stages, with their places in the mix."""
+    ship_package(spark)
     docs, folder = spark.read.parquet(f"{sf_dir}/documents.parquet"), run_dir(spark, "corpus")
     for name, stage in STAGES[:-1]:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")

@@ -32,6 +32,7 @@ from tidemark.llm.words import chunks
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 KEPT_BYTES = 192 << 20  # of words whose tokens a worker remembers, counting 200 bytes for each word besides its text
 SHARED_BYTES = 200  # longer words (rare: keys, unbroken lines) are walked alone, as a node for each byte takes much memory
+CHUNK_BYTES = 4 << 20  # of texts whose new words share one trie
 WORD = -1
 
 
@@ -142,18 +143,16 @@ class PrefixEncoder:
                     return False
         return True
 
-    def _last_size(self, path: bytes, states: list[int], sizes: list[int]) -> int:
-        """Size of the last token of ``path``, given the states of its shorter prefixes.
+    def _last_token(self, path: bytes, states: list[int], sizes: list[int]) -> tuple[int, int]:
+        """The last token of ``path`` and its size, given the states of its shorter prefixes.
 
-        Only one token fits, so the likely ones are tried first: the last
-        token of the prefix before with one more byte, and the new byte alone.
+        Only one token fits, so a likely one is tried first: the new byte alone.
         """
         ids, apart, end = self._ids, self._apart, len(path)
-        likely = sizes[-1] + 1 if sizes else 1
-        for size in (likely, 1, *range(min(end, self._longest), 1, -1)):
+        for size in (1, *range(min(end, self._longest), 1, -1)):
             token = ids.get(path[end - size:])
             if token is not None and (size == end or apart(states[end - size - 1], token)):
-                return size
+                return token, size
         raise ValueError("the vocabulary lacks a byte")
 
     def encode_words(self, words: Iterable[bytes]) -> Iterator[tuple[bytes, tuple[int, ...]]]:
@@ -164,14 +163,18 @@ class PrefixEncoder:
                 alone.append(word)
             else:
                 insert(root, word)
+        ids, apart = self._ids, self._apart
         states, sizes = [], []  # last token and its size, for each prefix of the path to the current node
         waiting = [(child, bytes((byte,))) for byte, child in root.items() if byte != WORD]
         while waiting:
             node, path = waiting.pop()
             depth = len(path) - 1
             del states[depth:], sizes[depth:]
-            size = self._last_size(path, states, sizes)
-            states.append(self._ids[path[-size:]])
+            size = sizes[-1] + 1 if depth else 1
+            token = ids.get(path[-size:])
+            if token is None or (size <= depth and not apart(states[depth - size], token)):  # the likeliest token does not fit
+                token, size = self._last_token(path, states, sizes)
+            states.append(token)
             sizes.append(size)
             for byte, child in node.items():
                 if byte == WORD:
@@ -182,8 +185,8 @@ class PrefixEncoder:
             states, sizes = [], []
             for end in range(1, len(word) + 1):
                 begin = max(0, end - self._longest - 1)
-                size = self._last_size(word[begin:end], states[begin:], sizes[begin:])
-                states.append(self._ids[word[end - size:end]])
+                token, size = self._last_token(word[begin:end], states[begin:], sizes[begin:])
+                states.append(token)
                 sizes.append(size)
             yield word, _read_back(states, sizes)
 
@@ -236,7 +239,7 @@ def encode_texts(documents: DataFrame, tokenizer_json: str, id_column: str = "do
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_of(shared.value)
         for batch in batches:
-            for first, part in chunks(batch.column(1)):
+            for first, part in chunks(batch.column(1), CHUNK_BYTES):
                 ids = encoder.encode(part.to_pylist())
                 offsets = np.concatenate([[0], np.cumsum([len(i) for i in ids])])
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(part)), pa.ListArray.from_arrays(

@@ -103,6 +103,25 @@ def test_near_duplicates_hidden_among_texts_of_one_template(spark):
     assert {r.doc_id: r.component_id for r in found if r.doc_id != r.component_id} == {450: 300}
 
 
+def test_near_duplicates_among_edited_copies_of_one_text(spark):
+    """Most copies lie just beyond the limit from each other; groups must equal those of comparing all pairs."""
+    rng, texts = random.Random(3), []
+    for _ in range(250):
+        words = [f"w{i}" for i in range(150)]
+        for place in rng.sample(range(150), rng.choice((1, 3, 4, 5))):
+            words[place] = f"x{rng.randrange(40)}"
+        texts.append(words)
+    sets = [{tuple(w[i:i + 5]) for i in range(146)} for w in texts]
+    root = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string"), 5, 80)
+    assert {r.doc_id: r.component_id for r in found.collect()} == dict(enumerate(root))
+
+
 def test_repeated_passages(documents, rows, nothing):
     words = {d: SPACED.findall(t or "") for d, t, *_ in rows}
     seen = Counter(tuple(w[i:i + 35]) for w in words.values() for i in range(len(w) - 34))

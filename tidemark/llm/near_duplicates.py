@@ -8,10 +8,14 @@ gives n - 1 candidate pairs, a star around one of them.  Pairs are confirmed by
 comparing the shingle sets of the whole texts.
 
 A star can miss a link between two of its outer documents.  The documents of
-buckets that still hold several groups therefore go through an exact join: with
-all shingles in one order, rare ones first, two sets that are alike enough share
-one near the front.  Documents with equal sets are one class from the start, so
-thousands of copies cost no pairs.
+buckets that still hold several groups are therefore described by how they
+deviate from a template, the shingles that most of their neighbours have.  Two
+documents that share no deviation are alike enough only if both are also alike
+enough to the document closest to the template, so one more star finds them all.
+Any other link needs a number of common deviations, and an exact join on these
+finds it: with deviations in one order, rare ones first, the first common one
+leaves enough others after it.  Documents with equal sets are one class from the
+start, so thousands of copies cost no pairs.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.config import run_dir
@@ -31,7 +35,7 @@ BINS_BITS, BAND_ROWS, BANDS = 7, 5, 25
 BINS = 1 << BINS_BITS
 ROW_BITS = 17                 # a chunk's row and a shingle's hash share 64 bits
 HASH_BITS = 64 - ROW_BITS
-RARITY_BITS = 18              # shingles are counted by so many bits of their hash
+VOTERS = 32                   # about so many documents of a cluster choose its template; any template gives the same links
 
 #: For each bin, all bins in the order in which it borrows from them; it comes first itself.
 _LENDERS = np.argsort(np.where(np.eye(BINS, dtype=bool), np.uint64(0), mix(np.arange(BINS * BINS, dtype=np.uint64) + np.uint64(1)).reshape(BINS, BINS)), axis=1)
@@ -93,50 +97,55 @@ def _describe(batches: Iterator[pa.RecordBatch], size: int, names: list[str]) ->
                     pa.ListArray.from_arrays(offsets, band[filled].reshape(-1).view(np.int64))], names=names)
 
 
+def _set_of_each(texts: pa.Array, size: int) -> list[np.ndarray]:
+    """The sorted shingle hashes of each text."""
+    low = np.uint64((1 << HASH_BITS) - 1)
+    return [k & low for _, part in chunks(texts) for keys in [shingle_sets(part, size)]
+            for k in np.split(keys, np.searchsorted(keys >> np.uint64(HASH_BITS), np.arange(1, len(part)).astype(np.uint64)))]
+
+
 def _confirm(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
     """Keeps the pairs (a, b, text of a, text of b) whose shared shingles make up the given part of all."""
-    low = np.uint64((1 << HASH_BITS) - 1)
     for batch in batches:
         keep = np.zeros(batch.num_rows, bool)
         for start in range(0, batch.num_rows, 256):
-            sides = []
-            for side in (2, 3):
-                text = batch.column(side).slice(start, 256)
-                sides.append([k & low for row, part in chunks(text) for keys in [shingle_sets(part, size)]
-                              for k in np.split(keys, np.searchsorted(keys >> np.uint64(HASH_BITS), np.arange(1, len(part)).astype(np.uint64)))])
+            sides = [_set_of_each(batch.column(side).slice(start, 256), size) for side in (2, 3)]
             for i, (a, b) in enumerate(zip(*sides, strict=True)):
                 shared = len(np.intersect1d(a, b, assume_unique=True))
                 keep[start + i] = shared > 0 and 100 * shared >= percent * (len(a) + len(b) - shared)
         yield batch.select([0, 1]).filter(pa.array(keep))
 
 
-def _count_shingles(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(1 << RARITY_BITS, np.int64)
+def _votes(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """(cluster, shingle) for each shingle of each (cluster, text)."""
     for batch in batches:
-        for _, part in chunks(batch.column(2)):
-            for start in range(0, len(part), 1 << 16):
-                hashes = shingle_sets(part.slice(start, 1 << 16), size) & np.uint64((1 << HASH_BITS) - 1)
-                counts += np.bincount((hashes >> np.uint64(HASH_BITS - RARITY_BITS)).astype(np.int64), minlength=len(counts))
-    slots = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(counts[slots])], names=["slot", "n"])
+        for start in range(0, batch.num_rows, 256):
+            sets = _set_of_each(batch.column(1).slice(start, 256), size)
+            at = pa.array(start + np.repeat(np.arange(len(sets)), [len(s) for s in sets]))
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(at), pa.array(np.concatenate(sets).view(np.int64))], names=["cluster", "shingle"])
 
 
-def _fronts(batches: Iterator[pa.RecordBatch], size: int, percent: int, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """For each (id, root, text) the rarest shingles, as many as can be missing in a set that is alike enough, and one more."""
+def _deviations(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """One row for each shingle that an (id, root, cluster, text, template) has beyond its template or lacks, and one with -1.
+
+    With t shingles in the template, m missing and e extra ones, two documents
+    that share s deviations are alike enough if and only if the sum of their
+    weights, 100 m + percent e, is at most (100 - percent) t + (100 + percent) s.
+    """
     for batch in batches:
-        for row, part in chunks(batch.column(2)):
-            for start in range(0, len(part), 1 << 16):
-                keys = shingle_sets(part.slice(start, 1 << 16), size)
-                owner, hashes = (keys >> np.uint64(HASH_BITS)).astype(np.int64), keys & np.uint64((1 << HASH_BITS) - 1)
-                order = np.lexsort((hashes, counts[(hashes >> np.uint64(HASH_BITS - RARITY_BITS)).astype(np.int64)], owner))
-                sizes = np.bincount(owner)
-                place = np.arange(len(keys)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-                own = sizes[owner]
-                front = place <= own - -(-own * percent // 100)
-                at = pa.array(row + start + owner[front])
-                yield pa.RecordBatch.from_arrays([
-                    batch.column(0).take(at), batch.column(1).take(at), pa.array(hashes[order][front].view(np.int64)),
-                    pa.array(own[front]), pa.array((own - place)[front])], names=["id", "root", "shingle", "size", "left"])
+        for row, part in chunks(batch.column(3)):
+            found, weights, rooms = [], [], []
+            for own, template in zip(_set_of_each(part, size), batch.column(4).slice(row, len(part)), strict=True):
+                common = template.values.to_numpy().view(np.uint64) if template.is_valid else np.empty(0, np.uint64)
+                extra, missing = (np.setdiff1d(x, y, assume_unique=True).view(np.int64) for x, y in ((own, common), (common, own)))
+                found.append(np.concatenate([[-1], 2 * missing, 2 * extra + 1]))
+                weights.append(100 * len(missing) + percent * len(extra))
+                rooms.append((100 - percent) * len(common))
+            counts = [len(f) for f in found]
+            at = pa.array(row + np.repeat(np.arange(len(part)), counts))
+            yield pa.RecordBatch.from_arrays([
+                *(batch.column(i).take(at) for i in range(3)), pa.array(np.concatenate(found)),
+                pa.array(np.repeat(weights, counts)), pa.array(np.repeat(rooms, counts))], names=["id", "root", "cluster", "deviation", "weight", "room"])
 
 
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, percent: int = 85,
@@ -177,14 +186,13 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, percent:
 
     tried = stored(_star_pairs(places), "star-pairs")
     links = confirmed(tried, "star-links")
-    rest = _undecided(places, components(links)).join(compared, "id").select("id", "root", "text")
-    rest = stored(rest, "rest")
-    slots = rest.mapInArrow(lambda b: _count_shingles(b, shingle_words), "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(1 << RARITY_BITS, np.int64)
-    counts[slots["slot"].to_numpy()] = slots["n"].to_numpy()
-    fronts = stored(rest.mapInArrow(lambda b: _fronts(b, shingle_words, percent, counts),
-                                    f"id {kind}, root {kind}, shingle long, size long, left long"), "fronts")
-    pairs = stored(_front_pairs(fronts, percent).join(tried, ["a", "b"], "left_anti"), "rest-pairs")
+    mixed = stored(_undecided(places, components(links)), "mixed")
+    clusters = components(_star_pairs(mixed)).select(F.col("node").alias("id"), F.col("root").alias("cluster"))
+    rest = stored(mixed.select("id", "root").distinct().join(clusters, "id").join(compared, "id").select("id", "root", "cluster", "text"), "rest")
+    apart = stored(rest.join(_templates(rest, shingle_words, kind), "cluster", "left").select("id", "root", "cluster", "text", "template")
+                   .mapInArrow(lambda b: _deviations(b, shingle_words, percent),
+                               f"id {kind}, root {kind}, cluster {kind}, deviation long, weight long, room long"), "deviations")
+    pairs = stored(_deviation_pairs(apart, percent).join(tried, ["a", "b"], "left_anti"), "rest-pairs")
     groups = components(links.unionByName(confirmed(pairs, "rest-links")))
 
     merged = classes.select("class", "n_shingles", F.col("first").alias("node"))
@@ -200,25 +208,49 @@ def _star_pairs(places: DataFrame) -> DataFrame:
 
 
 def _undecided(places: DataFrame, groups: DataFrame) -> DataFrame:
-    """(id, root) of the documents in buckets that hold several groups; in a bucket of two both were compared."""
+    """(band, bucket, id, root) of the buckets that hold several groups; in a bucket of two both were compared."""
     rooted = (places.where("n > 2").join(groups.withColumnRenamed("node", "id"), "id", "left")
               .select("band", "bucket", "id", F.coalesce("root", "id").alias("root")))
-    mixed = rooted.groupBy("band", "bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    return rooted.join(mixed.select("band", "bucket"), ["band", "bucket"]).select("id", "root").distinct()
+    several = rooted.groupBy("band", "bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    return rooted.join(several.select("band", "bucket"), ["band", "bucket"])
+
+
+def _templates(rest: DataFrame, size: int, kind: str) -> DataFrame:
+    """(cluster, template): the shingles that more than half of a cluster's voters have."""
+    sizes = rest.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / VOTERS).alias("share"))
+    voters = rest.join(sizes, "cluster").where(F.pmod(F.xxhash64("id"), "share") == 0).select("cluster", "text")
+    votes = voters.mapInArrow(lambda b: _votes(b, size), f"cluster {kind}, shingle long").groupBy("cluster", "shingle").agg(F.count(F.lit(1)).alias("n"))
+    most = votes.join(voters.groupBy("cluster").agg(F.count(F.lit(1)).alias("voters")), "cluster").where("2 * n > voters")
+    return most.groupBy("cluster").agg(F.collect_list("shingle").alias("template"))
 
 
-def _front_pairs(fronts: DataFrame, percent: int, cell_rows: int = 1000) -> DataFrame:
-    """Distinct pairs (a, b) of different groups with a common shingle that leaves enough others after it in both sets.
+def _deviation_pairs(apart: DataFrame, percent: int, cell_rows: int = 1000) -> DataFrame:
+    """Distinct pairs (a, b) that cover every link between different groups of a cluster.
 
-    The documents of a common shingle are dealt into cells of about
+    The document closest to the template is paired with all that it is alike
+    enough to, and these count as its group.  Others meet on common deviations.
+    The documents of a common deviation are dealt into cells of about
     ``cell_rows``, and every two cells meet under a key of their own.
     """
-    several = (fronts.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count(F.lit(1)).alias("n"))
-               .where("low < high").select("shingle", F.ceil(F.col("n") / cell_rows).cast("int").alias("cells")))
-    dealt = fronts.join(several, "shingle").withColumn("cell", F.pmod(F.xxhash64("id"), "cells").cast("int"))
+    centres = apart.where("deviation = -1").groupBy("cluster").agg(F.min(F.struct("weight", "id", "root")).alias("centre"))
+    near = F.col("weight") + F.col("centre.weight") <= F.col("room")
+    placed = apart.join(centres, "cluster")
+    star = placed.where((F.col("deviation") == -1) & near & (F.col("root") != F.col("centre.root"))).select(
+        F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b"))
+
+    rows = placed.where("deviation >= 0").select("cluster", "deviation", "id", "weight", "room", F.when(near, F.col("centre.root")).otherwise(F.col("root")).alias("root"))
+    several = (rows.groupBy("cluster", "deviation")
+               .agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min("weight").alias("lightest"), F.count(F.lit(1)).alias("n"))
+               .where("low < high").drop("low", "high"))
+    rare_last = Window.partitionBy("cluster", "id").orderBy(F.desc("n"), F.desc("deviation"))
+    dealt = (rows.join(several, ["cluster", "deviation"]).withColumn("left", F.row_number().over(rare_last))
+             .where(F.col("left") * (100 + percent) >= F.col("weight") + F.col("lightest") - F.col("room"))
+             .withColumn("cells", F.ceil(F.col("n") / cell_rows).cast("int"))
+             .withColumn("cell", F.pmod(F.xxhash64("id"), "cells").cast("int")))
     others = F.explode(F.sequence(F.lit(0), F.col("cells") - 1))
-    a, b = (dealt.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "root", "size", "left")), *cells) for side, cells in (
-        ("a", (F.col("cell").alias("cell_a"), others.alias("cell_b"))), ("b", (others.alias("cell_a"), F.col("cell").alias("cell_b")))))
-    enough = F.least("left_a", "left_b") * (100 + percent) >= percent * (F.col("size_a") + F.col("size_b"))
-    return (a.join(b, ["shingle", "cell_a", "cell_b"]).where((F.col("id_a") < F.col("id_b")) & (F.col("root_a") != F.col("root_b")) & enough)
-            .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct())
+    a, b = (dealt.select("cluster", "deviation", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "root", "weight", "left")), *more) for side, more in (
+        ("a", ("room", F.col("cell").alias("cell_a"), others.alias("cell_b"))), ("b", (others.alias("cell_a"), F.col("cell").alias("cell_b")))))
+    enough = F.least("left_a", "left_b") * (100 + percent) >= F.col("weight_a") + F.col("weight_b") - F.col("room")
+    met = (a.join(b, ["cluster", "deviation", "cell_a", "cell_b"]).where((F.col("id_a") < F.col("id_b")) & (F.col("root_a") != F.col("root_b")) & enough)
+           .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")))
+    return star.unionByName(met).distinct()

@@ -148,3 +148,23 @@ def json_text(value: Column) -> Column:
     written = F.to_json(value)
     exact = F.when(written.contains(_NUMBER), F.regexp_replace(written, f'"{_NUMBER}([^"]*)"', "$1")).otherwise(written)
     return F.when(value.isNotNull() & ~F.is_variant_null(value), exact)
+
+
+def member_types(obj: Column, written: Column) -> Column:
+    """(member, json_type) of each member of a Variant object.
+
+    Types are string, integer, decimal, boolean, object, array and null.
+    Variant drops needless zeros, so whether a number has a point or an
+    exponent is read from ``written``, the entries of the object as text; of a
+    repeated name the last one counts.
+    """
+
+    def json_type(name: Column, value: Column) -> Column:
+        k = kind(value)
+        number = F.element_at(F.filter(written, lambda e: e["key"] == name), -1)["value"]
+        return (F.when(value.isNull() | (k == "VOID"), "null").when(k.startswith("OBJECT"), "object").when(k.startswith("ARRAY"), "array")
+                .when(k == "BOOLEAN", "boolean").when((k == "STRING") & ~text(value).startswith(_NUMBER), "string")
+                .when(number.rlike("[.eE]"), "decimal").otherwise("integer"))
+
+    return F.transform(F.map_entries(obj.cast("map<string,variant>")),
+                       lambda e: F.struct(e["key"].alias("member"), json_type(e["key"], e["value"]).alias("json_type")))

@@ -166,3 +166,18 @@ def capture_lag(records: DataFrame, accuracy: int = 10_000) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("messages"), q.alias("q"), F.max("lag_ms").alias("max_lag_ms"))
             .select("topic", "proc_date", "messages", F.col("q")[0].alias("p50_lag_ms"),
                     F.col("q")[1].alias("p99_lag_ms"), "max_lag_ms"))
+
+
+def payload_schema(records: DataFrame) -> DataFrame:
+    """Members of each topic's rows with their JSON types, and how often and when each type was seen.
+
+    A new member, or one with a second type, shows that a source table
+    changed.  Counts are combined on the map side, so a busy table reaches the
+    shuffle as one row per member, type and task.
+    """
+    written = F.from_json("envelope", "data map<string,string>")["data"]   # numbers as they stand in the message
+    rows = distinct_messages(_valid(records).where(J.is_object(F.col("data"))).select(
+        "topic", "partition", "offset", "timestamp", F.col("target_topic").alias("route"), "data", F.map_entries(written).alias("written"))
+        .select("topic", "partition", "offset", "timestamp", "route", J.member_types(F.col("data"), F.col("written")).alias("types")))
+    return (rows.select("route", "timestamp", F.explode("types").alias("t")).groupBy(F.col("route").alias("topic"), "t.member", "t.json_type")
+            .agg(F.count(F.lit(1)).alias("messages"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")))

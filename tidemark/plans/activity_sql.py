@@ -271,3 +271,20 @@ FIRST_DOCUMENTS_IN_TIME_SQL = "WITH " + _LATENESS_CTE + """
 SELECT 'dau_info_' || dt AS index_name, mid AS doc_id, mid, uid, ar, ch, vc, dt, hr, mi, ts FROM timed WHERE NOT late
 QUALIFY row_number() OVER (PARTITION BY dt, mid ORDER BY batch_id, "offset", "partition") = 1
 """
+
+ORDERS_WITH_LAST_START_SQL = """
+WITH starts AS (
+  WITH """ + VALID_STARTUPS_CTE + """
+  SELECT *, TRY_CAST(uid AS BIGINT) AS u FROM valid
+  WHERE regexp_full_match(uid, '[0-9]+') AND TRY_CAST(uid AS BIGINT) IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY u, ts ORDER BY batch_id DESC, "offset" DESC, "partition" DESC) = 1
+),
+placed AS (
+  WITH """ + ORDERS_CTE + """
+  SELECT id, user_id, create_date, final_total_amount,
+    CASE WHEN create_date IS NOT NULL THEN epoch_ms(try_strptime(create_time, '%Y-%m-%d %H:%M:%S')) END AS moment
+  FROM latest
+)
+SELECT id, user_id, create_date, final_total_amount, mid, ch, vc, moment - ts AS gap_ms
+FROM placed ASOF LEFT JOIN starts ON user_id = u AND moment >= ts
+"""

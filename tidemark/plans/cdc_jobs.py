@@ -74,3 +74,8 @@ def change_capture_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cdc_hot_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The most frequently changed source rows of each table: the hot keys downstream jobs see."""
     return C.hot_rows(change_log(spark, tables_dir))
+
+
+def cdc_payload_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The members and JSON types of each table's rows, and when each was seen, to notice schema drift."""
+    return C.payload_schema(change_log(spark, tables_dir))

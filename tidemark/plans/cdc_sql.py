@@ -273,3 +273,17 @@ SELECT id, min(""" + _moment("create_time") + ") AS created_at, " + ", ".join(
   arg_max(coalesce(change_type, '') = 'delete', (batch_id, "offset", "partition")) AS deleted
 FROM moves GROUP BY id
 """
+
+# DuckDB reads integers of over 20 digits as DOUBLE, so these would count as decimal here.
+MEMBER_TYPES_SQL = "WITH " + ENVELOPES_CTE.replace("data\n  FROM env", "data, \"timestamp\"\n  FROM env") + """,
+members AS (
+  SELECT topic, "timestamp", data, unnest(json_keys(data)) AS member FROM routed WHERE json_type(data) = 'OBJECT'
+),
+typed AS (
+  SELECT topic, member, "timestamp", json_type(json_extract(data, '$."' || member || '"')) AS t FROM members
+)
+SELECT topic, member, CASE t WHEN 'VARCHAR' THEN 'string' WHEN 'UBIGINT' THEN 'integer' WHEN 'BIGINT' THEN 'integer'
+    WHEN 'DOUBLE' THEN 'decimal' ELSE lower(t) END AS json_type,
+  count(*) AS messages, min("timestamp") AS first_seen, max("timestamp") AS last_seen
+FROM typed GROUP BY ALL
+"""

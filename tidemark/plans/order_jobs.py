@@ -10,11 +10,13 @@ from tidemark.functions import jsonval as J
 from tidemark.functions.ages import age_group, completed_years, yyyymmdd
 from tidemark.operators import cdc as C
 from tidemark.operators import orders as O
+from tidemark.operators import startup as S
+from tidemark.operators.asof import latest_before
 from tidemark.operators.fence import computed_once
 from tidemark.operators.keyed import distinct_messages
 from tidemark.plans.cdc_jobs import change_log
 from tidemark.sinks.tables import read_partitioned, write_partitions, write_table
-from tidemark.sources.archive import read_table
+from tidemark.sources.archive import read_archive, read_table
 
 
 def decode_order_changes(changes: DataFrame) -> DataFrame:
@@ -234,3 +236,21 @@ def order_lifecycle_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = run_dir(spark, "order_lifecycle")
     write_table(found, path)
     return spark.read.schema(found.schema).parquet(path)
+
+
+def order_channel_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each order with the channel, version and device of its buyer's last app start before it.
+
+    User ids of starts are digit strings compared as numbers.  An order whose
+    buyer, time or earlier start is unknown keeps null attributes.
+    """
+    created = F.when(F.col("create_date").isNotNull(), F.try_to_timestamp("create_time", F.lit("yyyy-MM-dd HH:mm:ss")))
+    orders = current_orders(change_log(spark, tables_dir)).select(
+        "id", "user_id", "create_date", "final_total_amount", F.unix_millis(created).alias("moment"))
+    user = F.when(F.col("uid").rlike(r"^[0-9]+\z"), F.col("uid").try_cast("bigint"))
+    starts = S.valid_startups(read_archive(spark, tables_dir, "startup_log"), dedup=False, fields=("mid", "uid", "ch", "vc"),
+                              columns=("batch_id", "ts", "mid", "uid", "ch", "vc")).select(
+        user.alias("user_id"), F.col("ts").alias("moment"), "batch_id", "offset", "partition", "mid", "ch", "vc")
+    found = latest_before(orders, starts, "user_id", "moment", ["batch_id", "offset", "partition"], "start")
+    return found.select("id", "user_id", "create_date", "final_total_amount", "start.mid", "start.ch", "start.vc",
+                        (F.col("moment") - F.col("start.moment")).alias("gap_ms"))

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import pytest
@@ -132,6 +133,20 @@ def test_encoding_equals_the_library(tokenizer_file):
         assert encoder.decode(ids.tolist()) == text
 
 
+def test_new_words_take_little_memory(tokenizer_file):
+    with open(tokenizer_file, encoding="utf-8") as file:
+        encoder = prefix_encoding.PrefixEncoder(file.read())
+    rng = random.Random(2)
+    words = ["".join(rng.choices("abcdefghij", k=12)).encode() for _ in range(5000)]  # made up for the test
+    encoder.encode(["warm up"])
+    tracemalloc.start()
+    try:
+        assert sum(1 for _ in encoder.encode_words(words)) == 5000
+        assert tracemalloc.get_traced_memory()[1] < 4 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_encoded_texts_job(spark, odd_dir, tokenizer_file):
     from tokenizers import Tokenizer
 

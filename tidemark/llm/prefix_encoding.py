@@ -3,9 +3,10 @@
 BPE has a useful property: cut an encoded word behind any of its tokens, and
 what stands before the cut is the encoding of that beginning.  So the state of
 a prefix is just the last token of its encoding, and the prefix without that
-token has a state of its own.  The words of a chunk go into a trie; a
-depth-first walk works out one state per distinct prefix from the states on
-the path to it, and each word's tokens are read back along its path.
+token has a state of its own.  Sorted words come in the order of a depth-first
+walk through their trie, so the trie itself is never built: one state per
+distinct prefix is worked out from the states on the path to it, and each
+word's tokens are read back along its path.
 
 The last token of a prefix is the one that ends there and stays apart from
 the token before it when the two are merged alone.
@@ -17,6 +18,7 @@ import json
 import re
 import sys
 import unicodedata
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
@@ -30,13 +32,10 @@ from tidemark.llm.words import chunks
 
 # How the byte-level pre-tokenizer cuts a text into words.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-KEPT_BYTES = 192 << 20  # of words whose tokens a worker remembers, counting 200 bytes for each word besides its text
-SHARED_BYTES = 200  # longer words (rare: keys, unbroken lines) are walked alone, as a node for each byte takes much memory
-CHUNK_BYTES = 4 << 20  # of texts whose new words share one trie
-WORD = -1
+KEPT_BYTES = 64 << 20  # of words whose tokens a worker remembers, counting 200 bytes for each word besides its text
+KEPT_PAIRS = 1 << 17  # of tokens known to join or to stay apart, about 250 bytes each
+CHUNK_BYTES = 1 << 20  # of texts whose new words are walked together; a chunk's words take over ten times as much memory
 
-
-_BYTES = [bytes((b,)) for b in range(256)]
 _RARE = re.compile("[^\\0-\u0377]")  # below, every character has a category
 
 
@@ -60,27 +59,31 @@ def unknown_characters() -> re.Pattern:
     return re.compile(f"[{''.join(ranges)}]")
 
 
-def insert(root: dict, word: bytes) -> None:
-    """A trie node maps the next byte to a child, and ``WORD`` to True where a word ends."""
-    node = root
-    for byte in word:
-        child = node.get(byte)
-        if child is None:
-            child = node[byte] = {}
-        node = child
-    node[WORD] = True
-
-
-def _read_back(states: list[int], sizes: list[int]) -> tuple[int, ...]:
-    """The tokens of the last prefix, found from its end to its start."""
+def _read_back(states: list[int], sizes: list[int]) -> bytes:
+    """The tokens of the last prefix as 32-bit numbers, found from its end to its start."""
     tokens, at = [], len(states)
     while at:
         tokens.append(states[at - 1])
         at -= sizes[at - 1]
-    return tuple(reversed(tokens))
+    tokens.reverse()
+    return array("i", tokens).tobytes()
+
+
+class Decoder:
+    """Decodes token ids as the tokenizer of a byte-level BPE ``tokenizer.json`` does."""
+
+    def __init__(self, tokenizer_json: str):
+        config = json.loads(tokenizer_json)
+        byte_of = {letter: b for b, letter in enumerate(byte_letters())}
+        self._ids = {bytes(byte_of[c] for c in token): i for token, i in config["model"]["vocab"].items()}
+        self._bytes = {i: token for token, i in self._ids.items()} | {t["id"]: t["content"].encode() for t in config["added_tokens"]}
 
+    def decode(self, ids: Iterable[int]) -> str:
+        """The text of token ids; bytes that are no UTF-8 become replacement characters."""
+        return b"".join(map(self._bytes.__getitem__, ids)).decode("utf-8", "replace")
 
-class PrefixEncoder:
+
+class PrefixEncoder(Decoder):
     """Encodes and decodes texts as the tokenizer of a byte-level BPE ``tokenizer.json`` does."""
 
     def __init__(self, tokenizer_json: str):
@@ -93,8 +96,7 @@ class PrefixEncoder:
         if (split["type"] != "ByteLevel" or split["add_prefix_space"] or config["normalizer"] or model["type"] != "BPE"
                 or any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in added)):
             raise ValueError("only byte-level BPE without normalizer, prefix space or stripping tokens is supported")
-        byte_of = {letter: b for b, letter in enumerate(byte_letters())}
-        self._ids = {bytes(byte_of[c] for c in token): i for token, i in model["vocab"].items()}
+        super().__init__(tokenizer_json)
         self._longest = max(map(len, self._ids))
         merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
         self._rank, self._made = {}, {}
@@ -104,7 +106,6 @@ class PrefixEncoder:
                 raise ValueError("two merges make the same token")
             pair = model["vocab"][left], model["vocab"][right]
             self._rank[pair], self._made[made] = rank, (rank, *pair)
-        self._bytes = {i: token for token, i in self._ids.items()} | {t["id"]: t["content"].encode() for t in added}
         self._special = {t["content"]: t["id"] for t in added}
         by_length = sorted(self._special, key=len, reverse=True)
         self._cut = re.compile(f"({'|'.join(map(re.escape, by_length))})") if added else None
@@ -112,8 +113,8 @@ class PrefixEncoder:
         self._unknown = unknown_characters()
         self._library = Tokenizer.from_str(tokenizer_json).pre_tokenizer
         self._edges: dict[tuple[int, int], list[tuple[int, float]]] = {}
-        self._apart = lru_cache(1 << 20)(self._stay_apart)
-        self._kept: dict[str, tuple[int, ...]] = {}
+        self._apart = lru_cache(KEPT_PAIRS)(self._stay_apart)
+        self._kept: dict[str, bytes] = {}
         self._kept_bytes = 0
 
     def _edge_tokens(self, token: int, side: int) -> list[tuple[int, float]]:
@@ -143,52 +144,38 @@ class PrefixEncoder:
                     return False
         return True
 
-    def _last_token(self, path: bytes, states: list[int], sizes: list[int]) -> tuple[int, int]:
-        """The last token of ``path`` and its size, given the states of its shorter prefixes.
+    def _last_token(self, word: bytes, end: int, states: list[int]) -> tuple[int, int]:
+        """The last token of the first ``end`` bytes of ``word`` and its size, given the states of shorter prefixes.
 
         Only one token fits, so a likely one is tried first: the new byte alone.
         """
-        ids, apart, end = self._ids, self._apart, len(path)
+        ids, apart = self._ids, self._apart
         for size in (1, *range(min(end, self._longest), 1, -1)):
-            token = ids.get(path[end - size:])
+            token = ids.get(word[end - size:end])
             if token is not None and (size == end or apart(states[end - size - 1], token)):
                 return token, size
         raise ValueError("the vocabulary lacks a byte")
 
-    def encode_words(self, words: Iterable[bytes]) -> Iterator[tuple[bytes, tuple[int, ...]]]:
-        """Each distinct word with its tokens."""
-        root, alone = {}, []
-        for word in words:
-            if len(word) > SHARED_BYTES:
-                alone.append(word)
-            else:
-                insert(root, word)
+    def encode_words(self, words: Iterable[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        """Each distinct word with its tokens as 32-bit numbers."""
         ids, apart = self._ids, self._apart
-        states, sizes = [], []  # last token and its size, for each prefix of the path to the current node
-        waiting = [(child, bytes((byte,))) for byte, child in root.items() if byte != WORD]
-        while waiting:
-            node, path = waiting.pop()
-            depth = len(path) - 1
+        states, sizes = [], []  # last token and its size, for each prefix of the current word
+        before = b""
+        for word in sorted(words):
+            depth, shared = 0, min(len(before), len(word))
+            while depth < shared and before[depth] == word[depth]:
+                depth += 1
             del states[depth:], sizes[depth:]
-            size = sizes[-1] + 1 if depth else 1
-            token = ids.get(path[-size:])
-            if token is None or (size <= depth and not apart(states[depth - size], token)):  # the likeliest token does not fit
-                token, size = self._last_token(path, states, sizes)
-            states.append(token)
-            sizes.append(size)
-            for byte, child in node.items():
-                if byte == WORD:
-                    yield path, _read_back(states, sizes)
-                else:
-                    waiting.append((child, path + _BYTES[byte]))
-        for word in alone:
-            states, sizes = [], []
-            for end in range(1, len(word) + 1):
-                begin = max(0, end - self._longest - 1)
-                token, size = self._last_token(word[begin:end], states[begin:], sizes[begin:])
+            size = sizes[-1] if depth else 0
+            for end in range(depth + 1, len(word) + 1):
+                size += 1
+                token = ids.get(word[end - size:end])
+                if token is None or (size < end and not apart(states[end - size - 1], token)):  # the likeliest token does not fit
+                    token, size = self._last_token(word, end, states)
                 states.append(token)
                 sizes.append(size)
             yield word, _read_back(states, sizes)
+            before = word
 
     def _split(self, text: str) -> list[str]:
         if _RARE.search(text) and self._unknown.search(text):
@@ -207,16 +194,12 @@ class PrefixEncoder:
             kept.clear()
             self._kept_bytes = 0
         if not kept:
-            kept.update({content: (i,) for content, i in self._special.items()})
+            kept.update({content: array("i", (i,)).tobytes() for content, i in self._special.items()})
         new = {word.encode(): word for word in set().union(*pieces) if word not in kept}
         for word, tokens in self.encode_words(new):
             kept[new[word]] = tokens
         self._kept_bytes += sum(map(len, new)) + 200 * len(new)
-        return [np.fromiter(chain.from_iterable(map(kept.__getitem__, words)), np.int32) for words in pieces]
-
-    def decode(self, ids: Iterable[int]) -> str:
-        """The text of token ids; bytes that are no UTF-8 become replacement characters."""
-        return b"".join(map(self._bytes.__getitem__, ids)).decode("utf-8", "replace")
+        return [np.frombuffer(b"".join(map(kept.__getitem__, words)), np.int32) for words in pieces]
 
 
 @lru_cache(2)
@@ -225,6 +208,12 @@ def encoder_of(tokenizer_json: str) -> PrefixEncoder:
     return PrefixEncoder(tokenizer_json)
 
 
+@lru_cache(2)
+def decoder_of(tokenizer_json: str) -> Decoder:
+    """Decoding needs the tokens' bytes only, so its workers do without an encoder's tables."""
+    return Decoder(tokenizer_json)
+
+
 def encode_texts(documents: DataFrame, tokenizer_json: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(id, ids) of every row's whole text; a null or empty text has no ids.
 
@@ -259,9 +248,9 @@ def decode_ids(encoded: DataFrame, tokenizer_json: str, ids_column: str = "ids")
     at = names.index(ids_column)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoder_of(shared.value)
+        decoder = decoder_of(shared.value)
         for batch in batches:
-            texts = [None if ids is None else encoder.decode(ids) for ids in (row.as_py() for row in batch.column(at))]
+            texts = [None if ids is None else decoder.decode(ids) for ids in (row.as_py() for row in batch.column(at))]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=names)
 
     schema = kept.withColumn("decoded", F.lit(None).cast("string")).schema

@@ -71,6 +71,15 @@ def test_daily_active_stream_equals_batch(spark, odd_startups, mode, date_col):
     assert positions.select("batch_id").distinct().count() == 4
 
 
+@pytest.mark.parametrize("mode", ["first_seen", "by_arrival", "by_event"])
+def test_daily_active_stream_does_not_hold_whole_messages(odd_startups, monkeypatch, mode):
+    log, _ = odd_startups
+    held, persist = [], type(log).persist
+    monkeypatch.setattr(type(log), "persist", lambda df, *level: held.append(df.columns) or persist(df, *level))
+    DailyActiveJob(_scratch(), mode).process(log, 0)
+    assert not [columns for columns in held if "value" in columns]
+
+
 def test_first_seen_stream_survives_stop_and_failure(spark, odd_startups):
     log, rows = odd_startups
     root = _scratch()

@@ -78,24 +78,24 @@ class DailyActiveJob:
         self.positions_path = f"{self.root}/positions"
         self.checkpoint = f"{self.root}/checkpoint"
 
-    def _documents(self, valid: DataFrame, spark: SparkSession, batch_id: int) -> DataFrame:
-        if self.mode == "by_arrival":
-            return D.upserted(valid, "proc_date")
-        if self.mode == "by_event":
-            return D.upserted(valid, "dt")
-        return not_written_before(D.first_documents(valid), spark, self.index_path, batch_id)
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Handle one micro-batch; safe to repeat with the same id and input."""
-        spark = batch.sparkSession
-        decoded = decode_startups(batch).persist()
-        try:
-            write_rejects(decoded, self.quarantine_path, batch_id)
-            valid = decoded.where(F.col("reject_reason").isNull())
-            I.write_batch(self._documents(valid, spark, batch_id), self.index_path, batch_id)
-            save_positions(decoded, self.positions_path, self.group_id, batch_id)
-        finally:
-            decoded.unpersist()
+        """Handle one micro-batch; safe to repeat with the same id and input.
+
+        Each output reads the batch for itself and decodes only what it needs:
+        decoded messages are several times as large as their files, too large
+        to be held.
+        """
+        write_rejects(decode_startups(batch, fields=()), self.quarantine_path, batch_id)
+        valid = decode_startups(batch, with_value=False).where(F.col("reject_reason").isNull())
+        if self.mode == "first_seen":
+            firsts = D.first_documents(valid).persist()  # one row for each device and day
+            try:
+                I.write_batch(not_written_before(firsts, batch.sparkSession, self.index_path, batch_id), self.index_path, batch_id)
+            finally:
+                firsts.unpersist()
+        else:
+            I.write_batch(D.upserted(valid, "proc_date" if self.mode == "by_arrival" else "dt"), self.index_path, batch_id)
+        save_positions(batch, self.positions_path, self.group_id, batch_id)
 
     def run(self, stream: DataFrame) -> None:
         run_available(stream, self.process, self.checkpoint)

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same, data_dir
 from records import at, records
@@ -31,6 +32,19 @@ def test_latest_before_with_one_busy_key(spark):
     assert got == sorted(((i, before(k, t)) for i, k, t in rows), key=lambda r: r[0])
 
 
+def test_latest_before_works_events_out_once(spark):
+    worked_out = spark.sparkContext.accumulator(0)
+
+    def counted(text):
+        worked_out.add(1)
+        return text
+
+    events = spark.range(100).select((F.col("id") % 3).alias("k"), F.col("id").alias("at"), F.udf(counted, "string")(F.col("id").cast("string")).alias("n"))
+    rows = spark.range(10).select((F.col("id") % 3).alias("k"), (F.col("id") * 7).alias("at"))
+    assert latest_before(rows, events, "k", "at", ["n"], "e").count() == 10
+    assert worked_out.value == 100
+
+
 def test_json_types_of_members(spark):
     data = '{"a":5,"b":5.00,"c":1e3,"d":123456789012345678901234567890123456789012345,"e":"5","f":null,"g":{},"h":[1],"i":true,"A b":1,"r":1,"r":"x","s":1E50}'
     log = records(spark, [(0, 1, at("2026-05-01 00:00:00"), '{"table":"t","data":%s}' % data), (0, 2, at("2026-05-01 00:00:01"), '{"table":"t","data":{}}')])

@@ -17,8 +17,10 @@ def latest_before(rows: DataFrame, events: DataFrame, key: str, moment: str, tie
     Rows and events are sorted together over the whole cluster, so a key with
     very many events fills several parts of that order instead of one task.
     Each part looks back by itself, and takes what came before it from one
-    carried event for each part.
+    carried event for each part.  Sorting looks at its input twice, so rows and
+    events are stored first, and what they are derived from is worked out once.
     """
+    rows, events = rows.checkpoint(), events.checkpoint()
     fields = [c for c in events.columns if c != key]
     event = F.struct(*fields)
     no_row, no_event = (F.lit(None).cast(t) for t in (rows.select(F.struct("*")).schema[0].dataType, events.select(event).schema[0].dataType))

@@ -30,20 +30,19 @@ def add_new_devices(index: LastingTable, log: DataFrame, quarantine_path: str) -
     """Read ``log`` on from the index's positions and add a document for each device and day that the index lacks.
 
     Rejected messages go to the quarantine first, under the number of the
-    version to come, so a run that is repeated writes them over.
+    version to come, so a run that is repeated writes them over.  They are
+    decoded by themselves, as decoded messages are too large to be held.
     """
     rows = O.unread(log, index.positions())
-    decoded = decode_startups(rows).persist()
+    write_rejects(decode_startups(rows, fields=()), quarantine_path, index.version + 1)
+    firsts = D.first_documents(decode_startups(rows, with_value=False).where(F.col("reject_reason").isNull())).persist()
     try:
-        write_rejects(decoded, quarantine_path, index.version + 1)
-        firsts = D.first_documents(decoded.where(F.col("reject_reason").isNull())).persist()
         names = [r.index_name for r in firsts.select("index_name").distinct().limit(MOST_NAMED_INDEXES + 1).collect()]
         held = index.rows(names if len(names) <= MOST_NAMED_INDEXES else None).select("index_name", "doc_id")
         index.append(firsts.join(held, ["index_name", "doc_id"], "left_anti"),
                      O.positions_after(index.positions(), rows.select("partition", "offset")))
-        firsts.unpersist()
     finally:
-        decoded.unpersist()
+        firsts.unpersist()
 
 
 def dau_resume_run(spark: SparkSession, tables_dir: str, group_id: str = "dau_group", root: str | None = None) -> DataFrame:

@@ -4,9 +4,11 @@ import hashlib
 import os
 import random
 import re
+import sys
 import tracemalloc
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from tidemark.llm import conversation_trie, divergence, jobs, prefix_encoding
@@ -147,6 +149,55 @@ def test_new_words_take_little_memory(tokenizer_file):
         tracemalloc.stop()
 
 
+def test_new_words_and_decoding_take_few_python_steps(tokenizer_file):
+    with open(tokenizer_file, encoding="utf-8") as file:
+        encoder = prefix_encoding.PrefixEncoder(file.read())
+    rng = random.Random(4)
+    first, second = ([" " + "".join(rng.choices(["ab", "er", "on"], k=12)) for _ in range(4000)] for _ in range(2))  # made up for the test
+    encoder.encode(first)
+    calls = Counter()
+    sys.setprofile(lambda frame, event, arg: calls.update([event]))
+    try:
+        ids = encoder.encode(second)
+        encoded = sum(calls.values())
+        rows = pa.array([i.tolist() for i in ids], pa.list_(pa.int32()))
+        calls.clear()
+        decoded = encoder.decode_rows(rows)
+    finally:
+        sys.setprofile(None)
+    assert decoded.to_pylist() == second
+    assert encoded < 40 * len(second) and sum(calls.values()) < 100  # a step for each of a word's 25 bytes takes over 100 calls
+
+
+def test_words_with_common_beginnings(tokenizer_file, monkeypatch):
+    from tokenizers import Tokenizer
+
+    rng = random.Random(5)
+    texts = ["".join(rng.choices("a\x00\x01", k=rng.randint(1, 7))) for _ in range(300)]  # padding must not be taken for letters
+    texts += ["ab" * n for n in range(1, 70)] + ["é中" * n for n in range(1, 30)] + ["-" * n for n in range(1, 140)]  # on both sides of a long word
+    with open(tokenizer_file, encoding="utf-8") as file:
+        encoder = prefix_encoding.PrefixEncoder(file.read())
+    expected = Tokenizer.from_file(tokenizer_file).encode_batch(texts, add_special_tokens=False)
+    assert [i.tolist() for i in encoder.encode(texts)] == [e.ids for e in expected]
+    words = {text.encode() for text in texts}
+    together = list(encoder.encode_words(words))
+    monkeypatch.setattr(prefix_encoding, "WORDS_TOGETHER", 7)
+    assert list(encoder.encode_words(words)) == together and len(together) == len(words)
+    assert list(encoder.encode_words([])) == [] and list(encoder.encode_words([b""])) == [(b"", b"")]
+
+
+def test_decoding_rows_equals_decoding_each(tokenizer_file):
+    with open(tokenizer_file, encoding="utf-8") as file:
+        decoder = prefix_encoding.Decoder(file.read())
+    half = [i for i in range(300) if "\ufffd" in decoder.decode([i])]  # parts of characters
+    lists = [[64], None, [], half[:3], [50256, 64], [198, *half[5:9]], None]
+    for rows in (pa.array(lists, pa.list_(pa.int32())), pa.array(lists, pa.list_(pa.int32())).slice(1, 4), pa.array([None, []], pa.list_(pa.int32()))):
+        assert decoder.decode_rows(rows).to_pylist() == [None if ids is None else decoder.decode(ids) for ids in rows.to_pylist()]
+    for wrong in (None, 60000, -1):
+        with pytest.raises((ValueError, IndexError)):
+            decoder.decode_rows(pa.array([[64, wrong]], pa.list_(pa.int32())))
+
+
 def test_encoded_texts_job(spark, odd_dir, tokenizer_file):
     from tokenizers import Tokenizer
 
